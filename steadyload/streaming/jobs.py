@@ -21,12 +21,20 @@ from steadyload.operators.merge import source, upsert
 from steadyload.operators.tables import ensure_table
 from steadyload.plans.common import FEED_COLUMNS, quarantine
 from steadyload.sources.feed import FEED_SCHEMA
-from steadyload.sources.tables import table_path
 from steadyload.workspace import new_folder, new_table_name
 
 _EPOCH_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Glob of a table's Parquet files under a data folder, a single file or a folder of parts.
+
+    The streaming file source needs a folder or a pattern; this pattern
+    matches both layouts and picks up files that land later.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+
+
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """The order feed at ``path`` as a stream under its declared schema."""
     return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
@@ -108,7 +116,7 @@ def streaming_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order target kept current from the feed read as a stream."""
     table = new_table_name("stream_target")
     ensure_table(spark, table, STREAM_TARGET_SCHEMA, ["order_day"], new_folder(spark, "stream-target"))
-    streaming_feed_upsert_to(spark, table_path(data_dir, "order_feed"), table, new_folder(spark, "stream-checkpoint"))
+    streaming_feed_upsert_to(spark, stream_path(data_dir, "order_feed"), table, new_folder(spark, "stream-checkpoint"))
     return spark.table(table).select(*FEED_COLUMNS)
 
 
@@ -133,7 +141,7 @@ def streaming_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         write_epoch(batch.filter(F.col("order_id").isNotNull()).select("order_date", "order_id").distinct(), pairs_path, epoch)
 
-    run_to_end(feed_stream(spark, table_path(data_dir, "order_feed")), handle, new_folder(spark, "stream-checkpoint"))
+    run_to_end(feed_stream(spark, stream_path(data_dir, "order_feed")), handle, new_folder(spark, "stream-checkpoint"))
     counts = read_epochs(spark, counts_path, "order_date string, rows bigint, last_load_date string").groupBy("order_date").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.max("last_load_date").alias("last_load_date")
     )
@@ -180,7 +188,7 @@ def streaming_version_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
         write_epoch(versions.join(earlier.select(*key), key, "left_anti"), emitted_path, epoch)
         write_epoch(first.select(*key, "deliveries"), seen_path, epoch)
 
-    run_to_end(feed_stream(spark, table_path(data_dir, "order_feed")), handle, new_folder(spark, "stream-checkpoint"))
+    run_to_end(feed_stream(spark, stream_path(data_dir, "order_feed")), handle, new_folder(spark, "stream-checkpoint"))
     versions = read_epochs(spark, emitted_path, "order_id string, updated_at timestamp_ntz, status string, first_load_date string, first_run_id bigint").drop("epoch")
     deliveries = read_epochs(spark, seen_path, "order_id string, updated_at timestamp_ntz, deliveries bigint").groupBy(*key).agg(
         F.sum("deliveries").cast("bigint").alias("deliveries")
@@ -217,7 +225,7 @@ def streaming_failure_alerts(spark: SparkSession, data_dir: str, attempts: int =
     alerts_path = new_folder(spark, "stream-alerts")
     ok_path = new_folder(spark, "stream-successes")
     day = ["feed", "load_date"]
-    path = table_path(data_dir, "job_runs")
+    path = stream_path(data_dir, "job_runs")
     stream = spark.readStream.schema(RUN_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
 
     def handle(batch: DataFrame, epoch: int) -> None:
