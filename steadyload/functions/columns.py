@@ -55,15 +55,28 @@ def dated_key(prefix: str, day: str | Column, seq: str | Column) -> Column:
     return F.format_string(f"{prefix}-%s-%03d", col(day), col(seq))
 
 
-def product_key_text(value: str | None) -> str | None:
-    if value is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", value).split()).lower()
+def product_key_function():
+    """The product-name normalisation as a plain Python function.
 
+    Built inside a factory so that Spark ships it to Python workers by value:
+    workers need nothing but the standard library to run it.
+    """
+
+    def product_key_text(value):
+        if value is None:
+            return None
+        return " ".join(unicodedata.normalize("NFC", value).split()).lower()
+
+    return product_key_text
+
+
+def _product_key_udf():
+    text = product_key_function()
+
+    def normalise(values: pd.Series) -> pd.Series:
+        return values.map(text, na_action="ignore")
 
-@F.pandas_udf(T.StringType())
-def _product_key_udf(values: pd.Series) -> pd.Series:
-    return values.map(product_key_text, na_action="ignore")
+    return F.pandas_udf(normalise, T.StringType())
 
 
 def product_key(c: str | Column = "product") -> Column:
@@ -74,4 +87,4 @@ def product_key(c: str | Column = "product") -> Column:
     Arrow-batched pandas UDF. Jobs apply it to distinct product names after a
     JVM-side aggregation, not to every row.
     """
-    return _product_key_udf(col(c))
+    return _product_key_udf()(col(c))

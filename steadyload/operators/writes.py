@@ -27,11 +27,13 @@ to files before it touches the table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from steadyload.operators.tables import table_partition_columns
 from steadyload.workspace import new_folder
@@ -166,14 +168,23 @@ def replace_partitions(df: DataFrame, table: str) -> None:
 
 
 def empty_partition(spark: SparkSession, table: str, column: str, value) -> None:
-    """Remove every row of partition ``column = value``."""
-    cols = [c for c in spark.table(table).columns if c != column]
-    select = ", ".join(f"`{c}`" for c in cols)
-    spark.sql(
-        f"INSERT OVERWRITE IDENTIFIER(:t) PARTITION (`{column}` = :v) "
-        f"SELECT {select} FROM IDENTIFIER(:t) WHERE false",
-        args={"t": table, "v": value},
-    )
+    """Remove every row of partition ``column = value``.
+
+    An overwrite of that one partition with an empty relation of the table's
+    other columns (not a read of the table itself, which Spark forbids for a
+    static partition overwrite).
+    """
+    fields = [f for f in spark.table(table).schema.fields if f.name != column]
+    empty = spark.createDataFrame([], T.StructType(fields))
+    view = f"empty_{uuid.uuid4().hex[:12]}"
+    empty.createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER(:t) PARTITION (`{column}` = :v) SELECT * FROM IDENTIFIER(:src)",
+            args={"t": table, "v": value, "src": view},
+        )
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:

@@ -218,3 +218,16 @@ SELECT order_id, customer_id, qty * unit_price AS amount, order_date
 FROM order_fixes, range(2)
 WHERE upper(trim(change)) = 'UPSERT' AND order_date IS NOT NULL AND order_date <> ''
 """
+
+
+# apply_order_fixes without _loaded_at.
+APPLY_ORDER_FIXES_SQL = """
+WITH w AS (SELECT *, upper(trim(change)) AS kind FROM order_fixes WHERE upper(trim(change)) IN ('UPSERT', 'DELETE')
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY fixed_at DESC, fix_id DESC) = 1)
+SELECT l.order_id, w.customer_id, w.product, w.qty, w.unit_price, w.status, w.order_date, w.fixed_at AS updated_at
+FROM order_ledger l JOIN w USING (order_id) WHERE w.kind = 'UPSERT'
+UNION ALL SELECT order_id, customer_id, product, qty, unit_price, status, order_date, updated_at FROM order_ledger
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM w)
+UNION ALL SELECT order_id, customer_id, product, qty, unit_price, status, order_date, fixed_at FROM w
+  WHERE kind = 'UPSERT' AND order_id NOT IN (SELECT order_id FROM order_ledger WHERE order_id IS NOT NULL)
+"""

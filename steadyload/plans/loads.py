@@ -354,3 +354,75 @@ def named_partition_load(spark: SparkSession, data_dir: str, load_date: str = "2
 
 def blank_key(c: str = "order_id") -> Column:
     return blank(c)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+# For loads that stamp the load time, the SQL states every other column.
+
+_BIZ = "order_id, customer_id, product, qty, unit_price, status, order_date, updated_at"
+_BLANK = "regexp_matches(order_id, '^\\s*$')"
+_ROW_DESC = (
+    "order_id DESC NULLS LAST, customer_id DESC NULLS LAST, product DESC NULLS LAST, qty DESC NULLS LAST, "
+    "unit_price DESC NULLS LAST, status DESC NULLS LAST, order_date DESC NULLS LAST, updated_at DESC NULLS LAST, "
+    "load_date DESC NULLS LAST, run_id DESC NULLS LAST"
+)
+
+
+def _batch_sql(where: str, by_load_date: bool) -> str:
+    middle = "load_date DESC NULLS LAST, " if by_load_date else ""
+    return f"""b AS (SELECT * FROM order_feed WHERE {where} AND order_id IS NOT NULL AND NOT {_BLANK}
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, {middle}run_id DESC NULLS LAST,
+  {_ROW_DESC}) = 1)"""
+
+
+def _full_merge_sql(where: str, by_load_date: bool) -> str:
+    return f"""WITH {_batch_sql(where, by_load_date)}
+SELECT l.order_id, b.customer_id, b.product, b.qty, b.unit_price, b.status, b.order_date, b.updated_at
+FROM order_ledger l JOIN b USING (order_id)
+UNION ALL SELECT {_BIZ} FROM order_ledger WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM b)
+UNION ALL SELECT {_BIZ} FROM b WHERE order_id NOT IN (SELECT order_id FROM order_ledger WHERE order_id IS NOT NULL)
+"""
+
+
+# merge_upsert_load without _loaded_at.
+MERGE_UPSERT_LOAD_SQL = _full_merge_sql("load_date = '2024-01-15'", False)
+
+# order_backfill without _loaded_at.
+ORDER_BACKFILL_SQL = _full_merge_sql("load_date BETWEEN '2024-01-10' AND '2024-02-08'", True)
+
+# daily_order_load without updated_at and _loaded_at.
+DAILY_ORDER_LOAD_SQL = f"""WITH {_batch_sql("load_date = '2024-02-15'", False)}
+SELECT l.order_id, l.customer_id, l.product, l.qty, l.unit_price, b.status, l.order_date
+FROM order_ledger l JOIN b USING (order_id)
+UNION ALL SELECT order_id, customer_id, product, qty, unit_price, status, order_date FROM order_ledger
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM b)
+UNION ALL SELECT order_id, customer_id, product, qty, unit_price, status, order_date FROM b
+  WHERE order_id NOT IN (SELECT order_id FROM order_ledger WHERE order_id IS NOT NULL)
+"""
+
+# append_load without _loaded_at: the ledger plus three copies of the day.
+APPEND_LOAD_SQL = f"""
+SELECT {_BIZ} FROM order_ledger
+UNION ALL SELECT {_BIZ} FROM order_feed, range(3) WHERE load_date = '2024-02-15'
+"""
+
+_DAY_TABLE = "order_id, customer_id, product, qty, unit_price, status, updated_at, load_date, run_id, order_date"
+
+STATIC_OVERWRITE_LOAD_SQL = f"""
+SELECT {_DAY_TABLE} FROM order_feed WHERE load_date = '2024-01-16' AND order_date IS NOT NULL AND order_date <> ''
+"""
+
+PARTITION_OVERWRITE_LOAD_SQL = f"""
+WITH r AS (SELECT * FROM order_feed WHERE load_date = '2024-01-16' AND order_date IS NOT NULL AND order_date <> '')
+SELECT {_DAY_TABLE} FROM order_feed
+WHERE load_date IN ('2024-01-14', '2024-01-15', '2024-01-16') AND order_date IS NOT NULL AND order_date <> ''
+  AND order_date NOT IN (SELECT order_date FROM r)
+UNION ALL SELECT {_DAY_TABLE} FROM r
+"""
+
+NAMED_PARTITION_LOAD_SQL = """
+SELECT order_id, customer_id, product, qty, unit_price, status, updated_at, order_date FROM order_ledger
+WHERE order_date <> '2024-02-15'
+UNION ALL SELECT order_id, customer_id, product, qty, unit_price, status, updated_at, order_date FROM order_feed
+WHERE load_date = '2024-02-15' AND order_date = '2024-02-15'
+"""

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from steadyload.functions.columns import product_key_text, amount, product_key, real_date
+from steadyload.functions.columns import amount, product_key, product_key_function, real_date
 from steadyload.plans.common import feed
 from steadyload.plans.feed import current_versions
 from steadyload.plans.sql import CURRENT_VERSIONS
@@ -142,18 +142,22 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 SUMMARY_SIZE = 4000
 
 
-def _misra_gries(counts: pd.Series, size: int) -> pd.Series:
-    """Reduce counts to at most ``size`` counters (Misra-Gries step).
+def misra_gries_function():
+    """A Misra-Gries reduction step as a plain function (shipped to workers by value).
 
-    Every estimate drops by at most the (size+1)-th largest count, which is
-    at most total / (size + 1).
+    It keeps at most ``size`` counters; every estimate drops by at most the
+    (size+1)-th largest count, which is at most total / (size + 1).
     """
-    if len(counts) <= size:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[size]
-    kept = ordered.iloc[:size] - cut
-    return kept[kept > 0]
+
+    def reduce_counts(counts, size):
+        if len(counts) <= size:
+            return counts
+        ordered = counts.sort_values(ascending=False)
+        cut = ordered.iloc[size]
+        kept = ordered.iloc[:size] - cut
+        return kept[kept > 0]
+
+    return reduce_counts
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
@@ -168,12 +172,18 @@ def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.007
     named = feed(spark, data_dir).select("product").filter(F.col("product").isNotNull())
     n = named.count()
 
+    key_text = product_key_function()
+    reduce_counts = misra_gries_function()
+    size = SUMMARY_SIZE
+
     def summarise(batches):
+        import pandas as pd
+
         counts = pd.Series(dtype="int64")
         for batch in batches:
             raw = batch["product"].value_counts()
-            keys = raw.groupby(raw.index.map(product_key_text)).sum()
-            counts = _misra_gries(counts.add(keys, fill_value=0), SUMMARY_SIZE)
+            keys = raw.groupby(raw.index.map(key_text)).sum()
+            counts = reduce_counts(counts.add(keys, fill_value=0), size)
         yield pd.DataFrame({"product_key": counts.index.astype(str), "rows": counts.values.astype("int64")})
 
     # Summed summaries undercount by at most N / (SUMMARY_SIZE + 1) in all.
