@@ -200,10 +200,15 @@ def upsert(
     if derive is not None:
         changes = derive(changes)
     changes = stage(changes.select(*columns, _ACTION), "merge-changes")
-    counts = {
-        r[_ACTION]: r["n"]
-        for r in changes.groupBy(_ACTION).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    # One small aggregation gives the action counts and the partitions the
+    # changed rows go to.
+    summary = changes.groupBy(_ACTION, *parts).agg(F.count(F.lit(1)).alias("n")).collect()
+    counts: dict[str, int] = {}
+    new_parts: set[tuple] = set()
+    for r in summary:
+        counts[r[_ACTION]] = counts.get(r[_ACTION], 0) + r["n"]
+        if r[_ACTION] != "deleted":
+            new_parts.add(tuple(r[c] for c in parts))
     report = dict(
         batch_rows=rows,
         updated=counts.get("updated", 0),
@@ -219,7 +224,6 @@ def upsert(
             fixed.write.insertInto(table, overwrite=True)
         return MergeReport(partitions=1, **report)
 
-    new_parts = {tuple(r) for r in written.select(*parts).distinct().collect()}
     affected = sorted(set(old_parts) | new_parts, key=repr)
     if not affected:
         return MergeReport(partitions=0, **report)

@@ -22,16 +22,29 @@ def current_versions(feed_df: DataFrame, counts: bool = False) -> DataFrame:
     Greatest ``updated_at`` (nulls lowest), then ``load_date``, then
     ``run_id``, then the greatest row. With ``counts``, adds ``versions``
     (distinct non-null ``updated_at``) and ``deliveries`` (rows).
+
+    With counts, rows are hash-partitioned once on the order id; the
+    per-version and per-order aggregations then both run inside that
+    partitioning, so the feed crosses the network once.
     """
-    extra = []
-    if counts:
-        extra = [
-            F.count_distinct("updated_at").alias("versions"),
-            F.count(F.lit(1)).alias("deliveries"),
-        ]
-    return latest_per_key(
-        feed_df.filter(F.col("order_id").isNotNull()), "order_id", ["updated_at", "load_date", "run_id"], extra
+    keyed = feed_df.filter(F.col("order_id").isNotNull())
+    if not counts:
+        return latest_per_key(keyed, "order_id", ["updated_at", "load_date", "run_id"])
+    ranking = F.struct(
+        F.col("updated_at").alias("k0"),
+        F.col("load_date").alias("k1"),
+        F.col("run_id").alias("k2"),
+        greatest_row(*FEED_COLUMNS).alias("row"),
+    )
+    per_version = keyed.repartition("order_id").groupBy("order_id", "updated_at").agg(
+        F.max(ranking).alias("best"), F.count(F.lit(1)).alias("n")
+    )
+    per_order = per_version.groupBy("order_id").agg(
+        F.max("best").alias("best"),
+        F.count("updated_at").alias("versions"),
+        F.sum("n").cast("bigint").alias("deliveries"),
     )
+    return per_order.select(*[F.col(f"best.row.{c}").alias(c) for c in FEED_COLUMNS], "versions", "deliveries")
 
 
 def current_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
