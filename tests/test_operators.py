@@ -18,6 +18,7 @@ from steadyload.operators.merge import source
 from steadyload.operators.writes import BatchShapeError
 from steadyload.workspace import new_folder, new_table_name
 
+# Made-up orders for these tests.
 SCHEMA = "order_id string, customer_id string, amount double, order_date string"
 ROWS = [
     ("O001", "C1", 100.0, "2024-01-14"),
