@@ -32,12 +32,14 @@ from steadyload.llm.staging import staged
 
 #: Bytes of a string that counts as repeated.
 LENGTH = 100
-GRAM = 20
+GRAM = 40
 #: Entries ordered in a task before they are sent on, and those that meet in one bucket.
 PAGE_ENTRIES, BUCKET_ENTRIES = 1_500_000, 4_000_000
 
 #: A stretch of one document's bytes with the digits it is ordered by; ``many`` marks a first digit with several second ones.
-ENTRY = np.dtype([("digit", "u8"), ("rest", "u8"), ("doc", "i8"), ("check", "u4"), ("start", "i4"), ("span", "i2"), ("many", "?")])
+ENTRY = np.dtype([("digit", "u8"), ("rest", "u8"), ("doc", "i8"), ("check", "u2"), ("start", "i4"), ("span", "i2"), ("many", "?")])
+#: Bits kept of the second digit. With a bucket and 32 bits of the first, about 90 bits tell strings apart.
+REST_BITS = 48
 MARKS = "doc_id bigint, check bigint, first int, last int, ask boolean"
 
 
@@ -66,7 +68,7 @@ def run_entries(block: Block, docs: np.ndarray, checks: np.ndarray) -> np.ndarra
     entries = np.zeros(len(low), ENTRY)
     entries["digit"] = hashes[chosen[low]]
     whole = (sums[high + LENGTH] - sums[low]) * back[low]
-    entries["rest"] = mix(whole + mix((chosen[low] - low + (high - low) * LENGTH).astype(np.uint64)))
+    entries["rest"] = mix(whole + mix((chosen[low] - low + (high - low) * LENGTH).astype(np.uint64))) >> np.uint64(64 - REST_BITS)
     entries["doc"], entries["check"] = docs[text], checks[text]
     entries["start"], entries["span"] = low - block.offsets[text], high - low
     return entries
@@ -79,7 +81,7 @@ def string_entries(data: np.ndarray, doc: int, check: int, asked: list[tuple[int
     entries = np.zeros(len(begin), ENTRY)
     entries["digit"] = mix((sums[begin + LENGTH] - sums[begin]) * back[begin])
     # The string's own middle, hashed alone, makes an accidental match of both digits out of the question.
-    entries["rest"] = mix((sums[begin + 70] - sums[begin + 30]) * back[begin + 30])
+    entries["rest"] = mix((sums[begin + 70] - sums[begin + 30]) * back[begin + 30]) >> np.uint64(64 - REST_BITS)
     entries["doc"], entries["check"], entries["start"] = doc, check, begin
     return entries
 
@@ -112,16 +114,22 @@ def packed(bucket: int, body: bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int64()), pa.array([body], pa.binary())], ["bucket", "body"])
 
 
-def columns_of(entries: np.ndarray) -> bytes:
-    return b"".join(np.ascontiguousarray(entries[name]).tobytes() for name in ENTRY.names)
+def columns_of(entries: np.ndarray, buckets: int) -> bytes:
+    """Entries of one bucket, column by column and byte by byte, so that bytes which hardly change compress away."""
+    entries = entries.copy()
+    entries["digit"] = entries["digit"] // np.uint64(buckets) & np.uint64(0xFFFFFFFF)
+    planes = [np.ascontiguousarray(entries[name]).view(np.uint8).reshape(len(entries), -1).T for name in ENTRY.names]
+    return b"".join(plane.tobytes() for plane in planes)
 
 
 def entries_of(body: bytes) -> np.ndarray:
-    entries, at = np.zeros(len(body) // ENTRY.itemsize, ENTRY), 0
+    """What :func:`columns_of` packed; of the first digit, only what tells it apart in its bucket."""
+    entries = np.zeros(len(body) // ENTRY.itemsize, ENTRY)
+    planes, at = np.frombuffer(body, np.uint8).reshape(ENTRY.itemsize, -1), 0
     for name in ENTRY.names:
         kind = ENTRY[name]
-        entries[name] = np.frombuffer(body, kind, len(entries), at)
-        at += kind.itemsize * len(entries)
+        entries[name] = np.ascontiguousarray(planes[at : at + kind.itemsize].T).view(kind).ravel()
+        at += kind.itemsize
     return entries
 
 
@@ -143,7 +151,7 @@ def radix_pass(source: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[n
         order = np.lexsort((sent["start"], sent["doc"], bucket))
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for part in np.flatnonzero(np.diff(edges)).tolist():
-            yield packed(part, columns_of(sent[order[edges[part] : edges[part + 1]]]))
+            yield packed(part, columns_of(sent[order[edges[part] : edges[part + 1]]], buckets))
 
     def send(batches):
         from pyspark import TaskContext
@@ -185,13 +193,13 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     missing = (1 << 63) - 1
     rows = documents.select(
         F.coalesce(F.col(key).cast("bigint"), F.lit(missing)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")
-    ).withColumn("check", F.crc32("text"))
+    ).withColumn("check", F.crc32("text") % 65536)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(least, size // (LENGTH - GRAM) * 2 // BUCKET_ENTRIES)
 
     def runs(batch):
-        docs, checks = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint32)
+        docs, checks = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint16)
         for block in text_blocks(batch.column(1)):
             part = slice(block.row, block.row + block.size)
             yield run_entries(block, docs[part], checks[part])

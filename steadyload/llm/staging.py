@@ -11,8 +11,19 @@ from pyspark.sql import DataFrame
 from steadyload.workspace import new_folder
 
 
+#: Rows that a Python worker gets at a time; with whole texts, Spark's usual 10,000 can be too many.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to shared storage and read back."""
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
