@@ -38,7 +38,7 @@ def directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[Da
     ``keys`` has one row per distinct ``hash``. Distinct 64-bit hashes always
     part at some depth, so the doubling ends.
     """
-    depth = max(0, math.ceil(math.log2(max(keys.count(), 1) / bucket_entries)))
+    depth = max(1, math.ceil(math.log2(max(keys.count(), 1) / bucket_entries)))
     while True:
         cells = keys.groupBy(prefix(depth).alias("cell")).agg(F.count(F.lit(1)).alias("entries"))
         if (cells.agg(F.max("entries")).first()[0] or 0) <= bucket_entries:

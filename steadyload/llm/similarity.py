@@ -9,8 +9,8 @@ shingles. Three steps use this bound, and none of them loses a link:
 2. The rest is partitioned into groups: a set joins the leader it shares a
    smallest hash with, if the two do link. The matrix lists, per shingle, the
    groups whose union holds it.
-3. A set asks the matrix how much of it each other group covers, and only
-   groups that cover enough are opened and compared set by set.
+3. A set asks the matrix how much of it other groups cover. Where that is
+   enough, the groups under its rarest shingles are opened and compared.
 
 Groups, not pairs of members, are what is joined, so a text with thousands of
 near copies costs one comparison for each.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyload.llm.arrays import fold_case, mix, shingles, split_words, text_blocks
@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 #: Sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 #: Shingles gathered before they are sent out by bucket, and those of a bucket.
-PAGE_SHINGLES, BUCKET_SHINGLES = 3_000_000, 12_000_000
+PAGE_SHINGLES, BUCKET_SHINGLES = 1_500_000, 8_000_000
 #: Different smallest hashes by which a set looks for a leader.
 LEADER_ROUNDS = 4
 #: Stands for a missing id, which counts as the largest.
@@ -218,9 +218,28 @@ def smallest_hashes(sets):
     return pa.array([[int(value) for value in row] for row in found], pa.list_(pa.int64()))
 
 
-@F.arrow_udf("array<bigint>")
-def unpacked(sets):
-    return pa.array([np.frombuffer(s.as_buffer(), np.int64) for s in sets], pa.list_(pa.int64()))
+def token_rows(sets: DataFrame, column: str) -> DataFrame:
+    """``token`` and ``column`` for every shingle of packed sets, each pair once per batch of sets.
+
+    Sets of one group lie together after sorting, so most of a group's union
+    is formed here and not by an exchange.
+    """
+
+    def spread(batches):
+        for batch in batches:
+            names = batch.column(0).dictionary_encode()
+            sizes = np.array([len(s) // 8 for s in batch.column(1).to_pylist()], np.int64)
+            tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
+            name = np.repeat(names.indices.to_numpy(), sizes)
+            order = np.lexsort((tokens, name))
+            tokens, name = tokens[order], name[order]
+            first = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (name[1:] != name[:-1])])[: len(tokens)]
+            tokens, name = tokens[first], name[first]
+            for at in range(0, len(tokens), 50_000):
+                owner = names.dictionary.take(pa.array(name[at : at + 50_000]))
+                yield pa.RecordBatch.from_arrays([pa.array(tokens[at : at + 50_000]), owner], ["token", column])
+
+    return sets.select(column, "tokens").mapInArrow(spread, f"token bigint, `{column}` bigint")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -248,42 +267,52 @@ def leader_links(sets: DataFrame) -> DataFrame:
     return links
 
 
-def links_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between sets of different groups, found with the token-group matrix."""
+def links_between_groups(sets: DataFrame, groups: DataFrame, all_pairs: bool) -> DataFrame:
+    """Links between sets of different groups, found with the token-group matrix.
+
+    The matrix keeps, per shingle, whether several groups' unions hold it and
+    how widely it is spread. A set that other groups do not cover far enough
+    is done. The others look only under their rarest shingles, which bounds
+    the groups they open. Without ``all_pairs``, they compare with one set per
+    shingle: cheap, and enough to join most groups that belong together.
+    """
     members = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "size", "tokens", F.coalesce("root", "set_id").alias("group")
     )
-    members = staged(members, "group-members")
-    matrix = members.select("group", F.explode(unpacked("tokens")).alias("token")).distinct()
-    common = matrix.groupBy("token").agg(F.min("group").alias("one"), F.max("group").alias("other")).filter("one < other")
-    common = staged(common.select("token"), "common-tokens")
-    # Only sets that other groups cover far enough ask on, and only such sets can answer.
-    asking = (
-        members.select("set_id", "size", "group", F.explode(unpacked("tokens")).alias("token"))
+    members = staged(members.withColumn("part", F.xxhash64("group")).repartition("part", "set_id").sortWithinPartitions("part"), "group-members")
+    matrix = token_rows(members, "part").groupBy("token").agg(F.min("part").alias("one"), F.max("part").alias("other"), F.count(F.lit(1)).alias("spread"))
+    common = staged(matrix.filter("one < other").select("token", "spread"), "common-tokens")
+    numbered = staged(members.select("set_id", "tokens", "part", "size", F.xxhash64("set_id").alias("number")), "numbered-sets")
+    covered = (
+        token_rows(numbered, "number")
         .join(common, "token")
+        .groupBy("number")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .join(numbered.drop("tokens"), "number")
+        .filter(F.col("shared") * 100 >= F.col("size") * SIMILARITY)
     )
-    covered = asking.groupBy("set_id").agg(F.count(F.lit(1)).alias("shared"), F.first("size").alias("size"))
-    covered = staged(covered.filter(F.col("shared") * 100 >= F.col("size") * SIMILARITY).select("set_id"), "covered-sets")
-    queries = staged(
-        members.join(covered, "set_id").select("set_id", "size", "group", F.explode(unpacked("tokens")).alias("token")).join(common, "token"),
-        "matrix-queries",
-    )
-    unions = queries.select("token", F.col("group").alias("opened")).distinct()
-    qualifying = staged(
-        queries.join(unions, "token")
-        .filter("group <> opened")
-        .groupBy("set_id", "opened")
-        .agg(F.count(F.lit(1)).alias("overlap"), F.first("size").alias("size"), F.first("group").alias("group"))
-        .filter(F.col("overlap") * 100 >= F.col("size") * SIMILARITY)
-        .select("set_id", "group", "opened"),
-        "qualifying-groups",
+    covered = staged(covered, "covered-sets")
+    # Two linked sets share one of the rarest shingles of each: all but as many as they must have in common, less one.
+    rarest = F.col("size") - F.ceil(F.col("size") * SIMILARITY / 100) + 1 - (F.col("size") - F.col("shared"))
+    place = F.row_number().over(Window.partitionBy("number").orderBy("spread", "token"))
+    queries = (
+        token_rows(numbered.join(covered.select("number"), "number"), "number")
+        .join(common, "token")
+        .withColumn("place", place)
+        .join(covered, "number")
+        .filter(F.col("place") <= rarest)
     )
-    # A link needs both ends to qualify for each other's group.
+    queries = staged(queries.select("token", "set_id", "part", "size"), "matrix-queries")
+    opened = queries.select("token", F.col("set_id").alias("b"), F.col("part").alias("opened"), F.col("size").alias("other_size"))
+    if not all_pairs:
+        opened = opened.groupBy("token").agg(F.min(F.struct("b", "opened", "other_size")).alias("one")).select("token", "one.*")
     pairs = (
-        qualifying.select(F.col("set_id").alias("a"), "group", "opened")
-        .join(qualifying.select(F.col("set_id").alias("b"), F.col("group").alias("opened"), F.col("opened").alias("group")), ["group", "opened"])
-        .filter("a < b")
+        queries.withColumnRenamed("set_id", "a")
+        .join(opened, "token")
+        .filter("a < b and part <> opened" if all_pairs else "part <> opened")
+        .filter(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY)
         .select("a", "b")
+        .distinct()
     )
     return verified(pairs, sets)
 
@@ -302,9 +331,11 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     sets = open_sets(rows, profile)
     links = leader_links(sets)
     groups = components(links)
-    across = staged(links_between_groups(sets, groups), "links-between-groups")
-    if across.limit(1).count():
-        groups = components(links.union(across))
+    for all_pairs in (False, False, True):
+        across = staged(links_between_groups(sets, groups, all_pairs), "links-between-groups")
+        if across.limit(1).count():
+            links = links.union(across)
+            groups = components(links)
     least = profile.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     named = least.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     named = staged(named, "set-components")
