@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from steadyload.llm.arrays import fold_case, mix, shingles, split_words, text_blocks
 from steadyload.llm.components import components
@@ -198,7 +199,7 @@ def open_sets(documents: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def linked(left, right):
     """Whether two packed sets reach the least similarity."""
     found = []
@@ -210,7 +211,7 @@ def linked(left, right):
     return pa.array(found, pa.bool_())
 
 
-@F.arrow_udf("array<bigint>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def smallest_hashes(sets):
     """The set's smallest shingle under each of several orders."""
     orders = [np.uint64(0x9E3779B97F4A7C15 * (r + 1) & 0xFFFFFFFFFFFFFFFF) for r in range(LEADER_ROUNDS)]
