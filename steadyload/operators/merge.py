@@ -8,8 +8,8 @@ overwrite:
    anything is written.
 2. Target rows whose key is in the batch are found with an inner join. The
    batch is staged Parquet, so Spark knows its size and broadcasts it when
-   it is small; otherwise both sides shuffle on the key. The target is read
-   once, with only matching rows leaving the join.
+   it is small; otherwise both sides shuffle on the key. Only matching rows
+   leave the join.
 3. Matched rows get the update expressions (or are dropped when the batch
    row is a delete); unmatched batch rows are mapped through the insert
    expressions. These changed rows are staged; they are batch-sized.
@@ -27,9 +27,9 @@ are rejected: a null key would be re-inserted by every run, and a repeated
 key has no single answer. Every copy of a repeated target key is updated.
 A null in the batch overwrites the stored value.
 
-A crash while partitions are being swapped can leave the table between two
-states; rerunning the merge converges except for rows a delete removed,
-which the rerun removes again.
+Partitions are swapped one at a time, so a crash during the swap can lose
+untouched rows of the partition at hand, or leave a moved row in both places.
+A rerun does not repair that; restore the affected partitions first.
 """
 
 from __future__ import annotations
@@ -240,9 +240,7 @@ def upsert(
         }
         for p in vacated:
             if p not in remaining:
-                for column, value in zip(parts, p):
-                    if len(parts) == 1:
-                        empty_partition(spark, table, column, value)
+                empty_partition(spark, table, dict(zip(parts, p)))
     return MergeReport(partitions=len(affected), **report)
 
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from steadyload.operators.writes import stage
+
 
 def balanced_row_number(
     df: DataFrame,
@@ -31,7 +33,8 @@ def balanced_row_number(
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(slices, *[F.col(g) for g in group], *order_cols)
-    sliced = ranged.withColumn("__slice", F.spark_partition_id())
+    # Range bounds are sampled anew for each plan, so both uses below read one written copy.
+    sliced = stage(ranged.withColumn("__slice", F.spark_partition_id()), "row-slices")
     local = Window.partitionBy(*group, "__slice").orderBy(*order_cols)
     numbered = sliced.withColumn("__local", F.row_number().over(local))
     per_slice = numbered.groupBy(*group, "__slice").agg(F.count(F.lit(1)).alias("__n"))

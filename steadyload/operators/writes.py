@@ -28,7 +28,7 @@ to files before it touches the table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,21 +167,23 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         _balanced(batch, parts).write.insertInto(table, overwrite=True)
 
 
-def empty_partition(spark: SparkSession, table: str, column: str, value) -> None:
-    """Remove every row of partition ``column = value``.
+def empty_partition(spark: SparkSession, table: str, spec: Mapping[str, object]) -> None:
+    """Remove every row of the partition ``spec`` names with a value per partition column.
 
     An overwrite of that one partition with an empty relation of the table's
     other columns (not a read of the table itself, which Spark forbids for a
     static partition overwrite).
     """
-    fields = [f for f in spark.table(table).schema.fields if f.name != column]
+    fields = [f for f in spark.table(table).schema.fields if f.name not in spec]
     empty = spark.createDataFrame([], T.StructType(fields))
     view = f"empty_{uuid.uuid4().hex[:12]}"
     empty.createOrReplaceTempView(view)
+    values = {f"v{i}": value for i, value in enumerate(spec.values())}
+    named = ", ".join(f"`{column}` = :v{i}" for i, column in enumerate(spec))
     try:
         spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER(:t) PARTITION (`{column}` = :v) SELECT * FROM IDENTIFIER(:src)",
-            args={"t": table, "v": value, "src": view},
+            f"INSERT OVERWRITE IDENTIFIER(:t) PARTITION ({named}) SELECT * FROM IDENTIFIER(:src)",
+            args={"t": table, "src": view} | values,
         )
     finally:
         spark.catalog.dropTempView(view)
@@ -197,6 +199,6 @@ def replace_partition(df: DataFrame, table: str, column: str, value: str) -> Non
         raise ValueError("a named partition needs a non-empty value")
     batch = aligned(df.withColumn(column, F.lit(value)), table)
     if batch.isEmpty():
-        empty_partition(df.sparkSession, table, column, value)
+        empty_partition(df.sparkSession, table, {column: value})
         return
     replace_partitions(batch, table)

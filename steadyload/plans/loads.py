@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from steadyload.functions.columns import blank
 from steadyload.operators.merge import MergeReport, source, upsert
-from steadyload.operators.tables import create_if_absent, ensure_table
+from steadyload.operators.tables import create_if_absent, ensure_schema, ensure_table
 from steadyload.operators.writes import append, replace_partition, replace_partitions, replace_table
 from steadyload.plans.common import (
     FEED_COLUMNS,
@@ -142,6 +142,7 @@ def daily_job(
     if load_date is None or str(load_date).strip() == "":
         raise ValueError("load_date is required")
     name = f"{catalog}.{schema}.{table}" if catalog else f"{schema}.{table}"
+    ensure_schema(spark, f"{catalog}.{schema}" if catalog else schema)
     batch = one_version_per_order(loadable(day_batch(feed_df, load_date), "daily-load"))
     stamp = load_time()
     first = batch.select(

@@ -8,6 +8,8 @@ before its shuffle, so the hot group arrives as one partial row per task.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,10 +140,6 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# Counters each task keeps in its heavy-hitter summary.
-SUMMARY_SIZE = 4000
-
-
 def misra_gries_function():
     """A Misra-Gries reduction step as a plain function (shipped to workers by value).
 
@@ -160,21 +158,21 @@ def misra_gries_function():
     return reduce_counts
 
 
-def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
+def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.0075, error: float = 0.00025) -> DataFrame:
     """Products holding a large share of feed rows, from mergeable summaries.
 
-    Each task folds its rows into a Misra-Gries summary of at most
-    ``SUMMARY_SIZE`` normalised product names; summaries are summed per name
-    across tasks and reduced once more. An estimate undercounts by at most
-    N / (SUMMARY_SIZE + 1) per reduction, so every product above 1% of N is
-    kept and none below 0.5% at the default ``share`` cut-off.
+    Each task folds its rows into a Misra-Gries summary of normalised product
+    names, with as many counters as the allowed ``error`` needs, and summaries
+    are summed per name. An estimate undercounts by at most ``error`` of all
+    rows and never overcounts, so with the defaults every product above 1% is
+    kept and none below 0.75%.
     """
     named = feed(spark, data_dir).select("product").filter(F.col("product").isNotNull())
     n = named.count()
 
     key_text = product_key_function()
     reduce_counts = misra_gries_function()
-    size = SUMMARY_SIZE
+    size = math.ceil(1 / error)
 
     def summarise(batches):
         import pandas as pd
@@ -186,7 +184,6 @@ def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.007
             counts = reduce_counts(counts.add(keys, fill_value=0), size)
         yield pd.DataFrame({"product_key": counts.index.astype(str), "rows": counts.values.astype("int64")})
 
-    # Summed summaries undercount by at most N / (SUMMARY_SIZE + 1) in all.
     summaries = named.mapInPandas(summarise, "product_key string, rows bigint")
     merged = summaries.groupBy("product_key").agg(F.sum("rows").cast("bigint").alias("rows"))
     return merged.filter(F.col("rows") >= F.lit(n * share))

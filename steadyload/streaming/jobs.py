@@ -65,7 +65,8 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows written by earlier batches (all batches when ``before`` is None)."""
     try:
-        df = spark.read.parquet(path)
+        # Batches without rows leave no files to infer a schema from.
+        df = spark.read.schema(schema + ", epoch bigint").parquet(path)
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
             raise
@@ -97,7 +98,8 @@ def streaming_feed_upsert_to(spark: SparkSession, path: str, table: str, checkpo
         rows = batch.filter(~blank("order_id"))
         best = rows.groupBy("order_id").agg(F.max(F.struct(_ranking().alias("r"), F.struct(*FEED_COLUMNS).alias("row"))).alias("b"))
         incoming = best.select(*[F.col(f"b.row.{c}").alias(c) for c in FEED_COLUMNS])
-        stored = spark.table(table).select(*FEED_COLUMNS).join(incoming.select("order_id"), "order_id", "left_semi")
+        # The batch's own session has seen the last merge; another may hold an older file list.
+        stored = batch.sparkSession.table(table).select(*FEED_COLUMNS).join(incoming.select("order_id"), "order_id", "left_semi")
         both = incoming.unionByName(stored)
         winners = both.groupBy("order_id").agg(F.max(F.struct(_ranking().alias("r"), F.struct(*FEED_COLUMNS).alias("row"))).alias("b"))
         batch_rows = winners.select(*[F.col(f"b.row.{c}").alias(c) for c in FEED_COLUMNS])
@@ -110,6 +112,7 @@ def streaming_feed_upsert_to(spark: SparkSession, path: str, table: str, checkpo
         )
 
     run_to_end(feed_stream(spark, path, files_per_batch), handle, checkpoint)
+    spark.catalog.refreshTable(table)
 
 
 def streaming_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
