@@ -38,6 +38,8 @@ SIMILARITY = 75
 PAGE_SHINGLES, BUCKET_SHINGLES = 1_500_000, 8_000_000
 #: Different smallest hashes by which a set looks for a leader.
 LEADER_ROUNDS = 4
+#: Before all sets under a shingle are compared, so many times each compares with so many of them.
+PROBES, PROBED_SETS = 2, 8
 #: Stands for a missing id, which counts as the largest.
 NO_ID = (1 << 63) - 1
 #: Marks a shingle that several sets of the page hold.
@@ -220,7 +222,7 @@ def smallest_hashes(sets):
 
 
 def token_rows(sets: DataFrame, column: str) -> DataFrame:
-    """``token`` and ``column`` for every shingle of packed sets, each pair once per batch of sets.
+    """``token``, ``column`` and ``times``, the sets that hold it, for the shingles of packed sets, once per batch.
 
     Sets of one group lie together after sorting, so most of a group's union
     is formed here and not by an exchange.
@@ -234,13 +236,15 @@ def token_rows(sets: DataFrame, column: str) -> DataFrame:
             name = np.repeat(names.indices.to_numpy(), sizes)
             order = np.lexsort((tokens, name))
             tokens, name = tokens[order], name[order]
-            first = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (name[1:] != name[:-1])])[: len(tokens)]
+            first = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (name[1:] != name[:-1])])[: len(tokens)])
+            times = np.diff(np.append(first, len(tokens)))
             tokens, name = tokens[first], name[first]
             for at in range(0, len(tokens), 50_000):
-                owner = names.dictionary.take(pa.array(name[at : at + 50_000]))
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[at : at + 50_000]), owner], ["token", column])
+                part = slice(at, at + 50_000)
+                columns = [pa.array(tokens[part]), names.dictionary.take(pa.array(name[part])), pa.array(times[part])]
+                yield pa.RecordBatch.from_arrays(columns, ["token", column, "times"])
 
-    return sets.select(column, "tokens").mapInArrow(spread, f"token bigint, `{column}` bigint")
+    return sets.select(column, "tokens").mapInArrow(spread, f"token bigint, `{column}` bigint, times bigint")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -268,54 +272,61 @@ def leader_links(sets: DataFrame) -> DataFrame:
     return links
 
 
-def links_between_groups(sets: DataFrame, groups: DataFrame, all_pairs: bool) -> DataFrame:
-    """Links between sets of different groups, found with the token-group matrix.
+def matrix_queries(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``token``, ``set_id``, ``size`` and ``place``: the shingles under which a set must look for links outside its group.
 
     The matrix keeps, per shingle, whether several groups' unions hold it and
-    how widely it is spread. A set that other groups do not cover far enough
-    is done. The others look only under their rarest shingles, which bounds
-    the groups they open. Without ``all_pairs``, they compare with one set per
-    shingle: cheap, and enough to join most groups that belong together.
+    how many sets do. A set that other groups do not cover far enough is done.
+    The others look only under their rarest shingles, which bounds the groups
+    they open. ``place`` counts a set's shingles from the rarest; those that no
+    other group holds come first.
     """
     members = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "size", "tokens", F.coalesce("root", "set_id").alias("group")
+        "set_id", "size", "tokens", F.xxhash64("set_id").alias("number"), F.xxhash64(F.coalesce("root", "set_id")).alias("part")
     )
-    members = staged(members.withColumn("part", F.xxhash64("group")).repartition("part", "set_id").sortWithinPartitions("part"), "group-members")
-    matrix = token_rows(members, "part").groupBy("token").agg(F.min("part").alias("one"), F.max("part").alias("other"), F.count(F.lit(1)).alias("spread"))
-    common = staged(matrix.filter("one < other").select("token", "spread"), "common-tokens")
-    numbered = staged(members.select("set_id", "tokens", "part", "size", F.xxhash64("set_id").alias("number")), "numbered-sets")
-    covered = (
-        token_rows(numbered, "number")
-        .join(common, "token")
-        .groupBy("number")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .join(numbered.drop("tokens"), "number")
-        .filter(F.col("shared") * 100 >= F.col("size") * SIMILARITY)
-    )
-    covered = staged(covered, "covered-sets")
-    # Two linked sets share one of the rarest shingles of each: all but as many as they must have in common, less one.
-    rarest = F.col("size") - F.ceil(F.col("size") * SIMILARITY / 100) + 1 - (F.col("size") - F.col("shared"))
-    place = F.row_number().over(Window.partitionBy("number").orderBy("spread", "token"))
-    queries = (
-        token_rows(numbered.join(covered.select("number"), "number"), "number")
+    members = staged(members.repartition("part", "set_id").sortWithinPartitions("part"), "group-members")
+    matrix = token_rows(members, "part").groupBy("token").agg(F.min("part").alias("one"), F.max("part").alias("other"), F.sum("times").alias("holders"))
+    common = staged(matrix.filter("one < other").select("token", "holders"), "common-tokens")
+    return staged(
+        token_rows(members, "number")
         .join(common, "token")
-        .withColumn("place", place)
-        .join(covered, "number")
-        .filter(F.col("place") <= rarest)
+        .select("number", "token", "holders")
+        .withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy("holders", "token")))
+        .withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("number")))
+        .join(members.select("number", "set_id", "size"), "number")
+        .withColumn("place", F.col("place") + F.col("size") - F.col("shared"))
+        .filter((F.col("size") - F.col("place") + 1) * 100 >= F.col("size") * SIMILARITY)
+        .select("token", "set_id", "size", "place"),
+        "matrix-queries",
     )
-    queries = staged(queries.select("token", "set_id", "part", "size"), "matrix-queries")
-    opened = queries.select("token", F.col("set_id").alias("b"), F.col("part").alias("opened"), F.col("size").alias("other_size"))
-    if not all_pairs:
-        opened = opened.groupBy("token").agg(F.min(F.struct("b", "opened", "other_size")).alias("one")).select("token", "one.*")
+
+
+def links_between_groups(queries: DataFrame, sets: DataFrame, groups: DataFrame, probe: int | None) -> DataFrame:
+    """Links between sets of different groups that meet under a shingle of ``queries``.
+
+    With ``probe``, a set compares with a few others per shingle, different
+    ones for each number: cheap, and enough to join most groups that belong
+    together.
+
+    Seen from the rarest shingle that two sets share, all they have in common
+    lies in what is left of both. Pairs with too little left are not compared.
+    """
+    placed = queries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", F.coalesce("root", "set_id")).drop("root")
+    opened = placed.select("token", F.struct(F.col("set_id").alias("b"), F.col("part").alias("opened"), F.col("size").alias("other_size"), F.col("place").alias("other_place")).alias("one"))
+    if probe is not None:
+        seeds = range(probe * PROBED_SETS, (probe + 1) * PROBED_SETS)
+        few = F.array(*[F.min_by("one", F.xxhash64("one.b", "token", F.lit(seed))) for seed in seeds])
+        opened = opened.groupBy("token").agg(few.alias("few")).select("token", F.explode(F.array_distinct("few")).alias("one"))
+    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) + 1
     pairs = (
-        queries.withColumnRenamed("set_id", "a")
-        .join(opened, "token")
-        .filter("a < b and part <> opened" if all_pairs else "part <> opened")
-        .filter(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY)
-        .select("a", "b")
+        placed.withColumnRenamed("set_id", "a")
+        .join(opened.select("token", "one.*"), "token")
+        .filter("part <> opened" if probe is not None else "part <> opened and a < b")
+        .filter(left * (100 + SIMILARITY) >= (F.col("size") + F.col("other_size")) * SIMILARITY)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    return verified(pairs, sets)
+    return verified(staged(pairs, "candidate-pairs"), sets)
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -332,8 +343,9 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     sets = open_sets(rows, profile)
     links = leader_links(sets)
     groups = components(links)
-    for all_pairs in (False, False, True):
-        across = staged(links_between_groups(sets, groups, all_pairs), "links-between-groups")
+    queries = matrix_queries(sets, groups)
+    for probe in (*range(PROBES), None):
+        across = staged(links_between_groups(queries, sets, groups, probe), "links-between-groups")
         if across.limit(1).count():
             links = links.union(across)
             groups = components(links)
