@@ -9,7 +9,7 @@ overwrite:
 2. Target rows whose key is in the batch are found with an inner join. The
    batch is staged Parquet, so Spark knows its size and broadcasts it when
    it is small; otherwise both sides shuffle on the key. Only matching rows
-   leave the join.
+   leave the join, and they are staged: batch keys not among them are new.
 3. Matched rows get the update expressions (or are dropped when the batch
    row is a delete); unmatched batch rows are mapped through the insert
    expressions. These changed rows are staged; they are batch-sized.
@@ -103,12 +103,15 @@ def changed_rows(
     update: Mapping[str, Column],
     insert: Mapping[str, Column] | None = None,
     delete_when: Column | None = None,
+    fix: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The rows a merge writes or removes, with an action column.
 
     One row per matched target row (``updated``, or ``deleted`` when the batch
     row is a delete) and one per unmatched batch row that is not a delete
-    (``inserted``). Columns are the target's, plus ``__merge_action``.
+    (``inserted``). Columns are the target's, plus ``__merge_action``. Both
+    kinds need the matched rows: ``fix`` may write them down, which saves a
+    second scan of the target.
     """
     columns = target_df.columns
     batch_columns = set(batch.columns)
@@ -120,20 +123,22 @@ def changed_rows(
     t = target_df.alias("t")
     s = flagged.alias("s")
     matched = t.join(s, _join_condition(keys), "inner")
-    updated = matched.select(
+    key_columns = [f"__merge_key_{i}" for i in range(len(keys))]
+    updated = fix(matched.select(
         *[
             F.when(source(_DELETE), target(c)).otherwise(update.get(c, target(c))).alias(c)
             for c in columns
         ],
         F.when(source(_DELETE), F.lit("deleted")).otherwise(F.lit("updated")).alias(_ACTION),
-    )
-    matched_keys = target_df.select(*keys).join(flagged.select(*keys), list(keys), "left_semi").distinct()
+        *[source(k).alias(column) for k, column in zip(keys, key_columns)],
+    ))
+    matched_keys = updated.select(*[F.col(column).alias(k) for k, column in zip(keys, key_columns)]).distinct()
     unmatched = flagged.join(matched_keys, list(keys), "left_anti").alias("s")
     inserted = unmatched.filter(~source(_DELETE)).select(
         *[insert[c].cast(target_df.schema[c].dataType).alias(c) for c in columns],
         F.lit("inserted").alias(_ACTION),
     )
-    return updated.unionByName(inserted)
+    return updated.drop(*key_columns).unionByName(inserted)
 
 
 def merged(
@@ -196,7 +201,7 @@ def upsert(
         old_parts = []
         candidates = stored
 
-    changes = changed_rows(candidates, staged_batch, keys, update, insert, delete_when)
+    changes = changed_rows(candidates, staged_batch, keys, update, insert, delete_when, lambda rows: stage(rows, "merge-matched"))
     if derive is not None:
         changes = derive(changes)
     changes = stage(changes.select(*columns, _ACTION), "merge-changes")

@@ -143,15 +143,25 @@ def stage(df: DataFrame, purpose: str, partition_by: list[str] | None = None) ->
 def replace_table(df: DataFrame, table: str) -> None:
     """Make ``table`` hold exactly ``df``'s rows (static overwrite).
 
-    Partitions absent from ``df`` are removed. The batch is staged first,
-    because a static overwrite deletes before it writes.
+    Partitions absent from ``df`` are emptied, but only once its own are
+    written: if that write fails, a partitioned table keeps its old rows. An
+    unpartitioned table has no such step, as its overwrite deletes before it
+    writes; the batch is staged first, so only the copy itself can fail.
     """
     spark = df.sparkSession
     parts = table_partition_columns(spark, table)
     batch = _guard_partition_values(aligned(df, table), parts)
     staged = stage(batch, "replace-table")
+    if parts:
+        before = spark.table(table).select(*parts).distinct().collect()
+        replace_partitions(staged, table)
+        new = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+        for old in before:
+            if tuple(old) not in new:
+                empty_partition(spark, table, old.asDict())
+        return
     with overwrite_mode(spark, "static"):
-        _balanced(staged, parts).write.insertInto(table, overwrite=True)
+        staged.write.insertInto(table, overwrite=True)
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:

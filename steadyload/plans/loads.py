@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from steadyload.functions.columns import blank
+from steadyload.functions.columns import blank, real_date
 from steadyload.operators.merge import MergeReport, source, upsert
 from steadyload.operators.tables import create_if_absent, ensure_schema, ensure_table
 from steadyload.operators.writes import append, replace_partition, replace_partitions, replace_table
@@ -161,7 +161,9 @@ def daily_job(
         insert={"updated_at": stamp, "_loaded_at": stamp},
         derive=with_order_day,
     )
-    day_rows = spark.table(name).filter(F.col("order_date") == F.lit(load_date)).count()
+    # The table is laid out by order_day; naming that day too leaves the other partitions unread.
+    on_day = (F.col("order_date") == F.lit(load_date)) & F.col("order_day").eqNullSafe(real_date(F.lit(load_date)))
+    day_rows = spark.table(name).filter(on_day).count()
     return DailyLoadResult(name, created, report, day_rows)
 
 

@@ -14,6 +14,7 @@ from steadyload.operators import (
     replace_table,
     upsert,
 )
+from steadyload.operators import writes
 from steadyload.operators.merge import source
 from steadyload.operators.writes import BatchShapeError
 from steadyload.workspace import new_folder, new_table_name
@@ -139,3 +140,26 @@ def test_multiset_diff_counts_copies(spark):
     b = a.union(a.limit(1))
     r = multiset_diff(a, b).first()
     assert (r["added"], r["removed"]) == (1, 0)
+
+
+def test_failed_static_overwrite_keeps_the_old_rows(spark, monkeypatch):
+    name = day_table(spark)
+    broken = F.raise_error(F.lit("no space left")).cast("double")
+    monkeypatch.setattr(writes, "_balanced", lambda df, parts: df.withColumn("amount", broken))
+    with pytest.raises(Exception, match="no space left"):
+        replace_table(spark.createDataFrame(ROWS[:1], SCHEMA), name)
+    assert totals(spark, name) == (6, 920.0)
+
+
+def test_static_overwrite_empties_the_partition_without_a_day(spark):
+    name = day_table(spark, [*ROWS, ("O007", "C7", 5.0, None)])
+    replace_table(spark.createDataFrame(ROWS[:1], SCHEMA), name)
+    assert totals(spark, name) == (1, 100.0)
+
+
+def test_merge_inserts_only_new_keys_when_the_update_changes_the_key(spark):
+    name = day_table(spark)
+    batch = spark.createDataFrame([("O001", "C1", 1.0, "2024-01-14"), ("O010", "C9", 2.0, "2024-01-14")], SCHEMA)
+    report = upsert(batch, name, ["order_id"], {"order_id": F.concat(source("order_id"), F.lit("-new"))})
+    assert (report.updated, report.inserted) == (1, 1)
+    assert {r.order_id for r in spark.table(name).collect()} == {"O001-new", "O010"} | {r[0] for r in ROWS[1:]}
