@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,9 @@ SHINGLE_WORDS = 5
 #: Sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 #: Shingles gathered before they are sent out by bucket, and those of a bucket.
-PAGE_SHINGLES, BUCKET_SHINGLES = 1_500_000, 8_000_000
+PAGE_SHINGLES, BUCKET_SHINGLES = 750_000, 8_000_000
+#: Shingles sorted at a time when sets are spread over rows; a larger set goes alone.
+SPREAD_SHINGLES = 1 << 20
 #: Different smallest hashes by which a set looks for a leader.
 LEADER_ROUNDS = 4
 #: Before all sets under a shingle are compared, so many times each compares with so many of them.
@@ -221,15 +224,23 @@ def smallest_hashes(sets):
     return pa.array([[int(value) for value in row] for row in found], pa.list_(pa.int64()))
 
 
+def blocks_of_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` (owner, packed set) with about :data:`SPREAD_SHINGLES` in all."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64)) // (8 * SPREAD_SHINGLES)
+    edges = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield batch.slice(a, b - a)
+
+
 def token_rows(sets: DataFrame, column: str) -> DataFrame:
-    """``token``, ``column`` and ``times``, the sets that hold it, for the shingles of packed sets, once per batch.
+    """``token``, ``column`` and ``times``, the sets that hold it, for the shingles of packed sets, once per block.
 
     Sets of one group lie together after sorting, so most of a group's union
     is formed here and not by an exchange.
     """
 
     def spread(batches):
-        for batch in batches:
+        for batch in (block for batch in batches for block in blocks_of_sets(batch)):
             names = batch.column(0).dictionary_encode()
             sizes = np.array([len(s) // 8 for s in batch.column(1).to_pylist()], np.int64)
             tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
