@@ -40,9 +40,11 @@ PAGE_SHINGLES, BUCKET_SHINGLES = 750_000, 8_000_000
 #: Shingles sorted at a time when sets are spread over rows; a larger set goes alone.
 SPREAD_SHINGLES = 1 << 20
 #: Different smallest hashes by which a set looks for a leader.
-LEADER_ROUNDS = 4
-#: Before all sets under a shingle are compared, so many times each compares with so many of them.
-PROBES, PROBED_SETS = 2, 8
+LEADER_HASHES = 4
+#: Before all sets under a shingle are compared, each compares with so many of them.
+PROBED_SETS = 8
+#: Rounds in which groups are joined while links are still being looked for.
+EARLY_ROUNDS = 1
 #: Stands for a missing id, which counts as the largest.
 NO_ID = (1 << 63) - 1
 #: Marks a shingle that several sets of the page hold.
@@ -219,7 +221,7 @@ def linked(left, right):
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def smallest_hashes(sets):
     """The set's smallest shingle under each of several orders."""
-    orders = [np.uint64(0x9E3779B97F4A7C15 * (r + 1) & 0xFFFFFFFFFFFFFFFF) for r in range(LEADER_ROUNDS)]
+    orders = [np.uint64(0x9E3779B97F4A7C15 * (r + 1) & 0xFFFFFFFFFFFFFFFF) for r in range(LEADER_HASHES)]
     found = [[mix(np.frombuffer(s.as_buffer(), np.uint64) ^ order).min().view(np.int64) for order in orders] for s in sets]
     return pa.array([[int(value) for value in row] for row in found], pa.list_(pa.int64()))
 
@@ -267,20 +269,11 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def leader_links(sets: DataFrame) -> DataFrame:
-    """Links from sets to leaders: of those with the same smallest hash, the one with the least id.
-
-    A set that finds no leader under one order of hashes tries the next.
-    """
-    keys = staged(sets.select("set_id", smallest_hashes("tokens").alias("keys")), "leader-keys")
-    waiting, links = keys, None
-    for number in range(LEADER_ROUNDS):
-        key = F.col("keys")[number].alias("key")
-        leaders = keys.groupBy(key).agg(F.min("set_id").alias("b"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-        pairs = waiting.select(F.col("set_id").alias("a"), key).join(leaders, "key").filter("a <> b").select("a", "b")
-        found = staged(verified(staged(pairs, "leader-pairs"), sets), "leader-links")
-        links = found if links is None else links.union(found)
-        waiting = staged(waiting.join(found.select(F.col("a").alias("set_id")), "set_id", "left_anti"), "leaderless")
-    return links
+    """Links from sets to leaders: of those with the same smallest hash under one order, the one with the least id."""
+    keys = staged(sets.select("set_id", F.posexplode(smallest_hashes("tokens")).alias("order", "key")), "leader-keys")
+    leaders = keys.groupBy("order", "key").agg(F.min("set_id").alias("b"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    pairs = keys.withColumnRenamed("set_id", "a").join(leaders, ["order", "key"]).filter("a <> b").select("a", "b").distinct()
+    return staged(verified(staged(pairs, "leader-pairs"), sets), "leader-links")
 
 
 def matrix_queries(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -312,27 +305,25 @@ def matrix_queries(sets: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def links_between_groups(queries: DataFrame, sets: DataFrame, groups: DataFrame, probe: int | None) -> DataFrame:
+def links_between_groups(queries: DataFrame, sets: DataFrame, groups: DataFrame, probe: bool) -> DataFrame:
     """Links between sets of different groups that meet under a shingle of ``queries``.
 
-    With ``probe``, a set compares with a few others per shingle, different
-    ones for each number: cheap, and enough to join most groups that belong
-    together.
+    With ``probe``, a set compares with a few others per shingle: cheap, and
+    enough to join most groups that belong together.
 
     Seen from the rarest shingle that two sets share, all they have in common
     lies in what is left of both. Pairs with too little left are not compared.
     """
     placed = queries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", F.coalesce("root", "set_id")).drop("root")
     opened = placed.select("token", F.struct(F.col("set_id").alias("b"), F.col("part").alias("opened"), F.col("size").alias("other_size"), F.col("place").alias("other_place")).alias("one"))
-    if probe is not None:
-        seeds = range(probe * PROBED_SETS, (probe + 1) * PROBED_SETS)
-        few = F.array(*[F.min_by("one", F.xxhash64("one.b", "token", F.lit(seed))) for seed in seeds])
+    if probe:
+        few = F.array(*[F.min_by("one", F.xxhash64("one.b", "token", F.lit(seed))) for seed in range(PROBED_SETS)])
         opened = opened.groupBy("token").agg(few.alias("few")).select("token", F.explode(F.array_distinct("few")).alias("one"))
     left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) + 1
     pairs = (
         placed.withColumnRenamed("set_id", "a")
         .join(opened.select("token", "one.*"), "token")
-        .filter("part <> opened" if probe is not None else "part <> opened and a < b")
+        .filter("part <> opened" if probe else "part <> opened and a < b")
         .filter(left * (100 + SIMILARITY) >= (F.col("size") + F.col("other_size")) * SIMILARITY)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
@@ -353,13 +344,12 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     profile = document_sets(rows)
     sets = open_sets(rows, profile)
     links = leader_links(sets)
-    groups = components(links)
+    groups = components(links, EARLY_ROUNDS)
     queries = matrix_queries(sets, groups)
-    for probe in (*range(PROBES), None):
-        across = staged(links_between_groups(queries, sets, groups, probe), "links-between-groups")
-        if across.limit(1).count():
-            links = links.union(across)
-            groups = components(links)
+    links = links.union(staged(links_between_groups(queries, sets, groups, probe=True), "probed-links"))
+    groups = components(links, EARLY_ROUNDS)
+    links = links.union(staged(links_between_groups(queries, sets, groups, probe=False), "links-between-groups"))
+    groups = components(links)
     least = profile.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     named = least.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     named = staged(named, "set-components")
