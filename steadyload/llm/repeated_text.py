@@ -92,7 +92,7 @@ def ordered(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     digit = np.concatenate([[True], entries["digit"][1:] != entries["digit"][:-1]])
     kind = digit | np.concatenate([[True], entries["rest"][1:] != entries["rest"][:-1]])
     head = entries[np.flatnonzero(kind)[np.cumsum(kind) - 1]]
-    repeats = ((entries["doc"] != head["doc"]) | (entries["start"] != head["start"])) & ~entries["many"] & ~head["many"]
+    repeats = ((entries["doc"] != head["doc"]) | (entries["start"] != head["start"])) & ~entries["many"]
     group = np.cumsum(digit) - 1
     mixed = (np.bincount(group, kind) > 1) | (np.bincount(group, entries["many"]) > 0)
     return entries, kind, repeats, mixed[group]

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from steadyload.llm import chat
+from steadyload.llm import chat, repeated_text
 from steadyload.llm.decontamination import find_leaks
 from steadyload.llm.exact_dedup import exact_duplicates
 from steadyload.llm.licenses import license_scan
@@ -81,7 +81,8 @@ def test_similar_groups(documents, nothing, texts):
     assert similar_groups(nothing).count() == 0
 
 
-def test_without_repeats(documents, nothing, texts):
+def first_occurrences(texts):
+    """Each text's bytes without the 100-byte strings that start earlier."""
     seen, expected = set(), {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
@@ -92,11 +93,27 @@ def test_without_repeats(documents, nothing, texts):
                 gone.update(range(at, at + 100))
             seen.add(piece)
         expected[i] = bytes(b for at, b in enumerate(data) if at not in gone)
+    return expected
+
+
+def test_without_repeats(documents, nothing, texts):
     found = {r.doc_id: bytes(r.kept) for r in without_repeats(documents).collect()}
-    assert found == expected
+    assert found == first_occurrences(texts)
     assert without_repeats(nothing).count() == 0
 
 
+def test_without_repeats_over_many_pages(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PAGE_ENTRIES", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    # Neighbours begin alike, and copies of both follow on other pages.
+    first = [f"{words(20, 300 + n // 2)} {words(20, 400 + n)}" for n in range(80)]
+    texts = dict(enumerate(first + first[::3] + first[::2]))
+    rows = session.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartitionByRange(4, "doc_id")
+    found = {r.doc_id: bytes(r.kept) for r in without_repeats(rows).collect()}
+    assert found == first_occurrences(texts)
+
+
 def test_mix_reaches_targets_and_repeats_rows(spark, nothing):
     rows = spark.range(3000).select(
         F.col("id").alias("doc_id"),
