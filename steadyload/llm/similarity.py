@@ -82,13 +82,17 @@ class Page:
         self.ids.append(NO_ID if key is None else key)
         self.members.append(self.sets[name])
 
-    def full(self) -> bool:
-        return self.count >= PAGE_SHINGLES or len(self.tokens) >= SEVERAL - 1
+    def full(self, most: int) -> bool:
+        return self.count >= most or len(self.tokens) >= SEVERAL - 1
 
-    def rows(self, task: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
-        """Page number, bucket and packed content: one header, then the shingles of each bucket."""
+    def rows(self, task: int, place: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+        """Page number, bucket and packed content: one header, then the shingles of each bucket.
+
+        ``place`` counts the task's pages, as several can hold the same sets.
+        """
         names = b"".join(self.sets)
-        page = int.from_bytes(hashlib.blake2b(names + task.to_bytes(4, "big"), digest_size=8).digest(), "big", signed=True)
+        origin = task.to_bytes(4, "big") + place.to_bytes(8, "big")
+        page = int.from_bytes(hashlib.blake2b(names + origin, digest_size=8).digest(), "big", signed=True)
         sizes = np.array([len(tokens) for tokens in self.tokens], np.int64)
         tokens = np.concatenate(self.tokens)
         owner = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
@@ -131,7 +135,7 @@ def seen_elsewhere(pages: list[int], bodies: list[bytes]) -> Iterator[tuple[int,
         yield pages[number], np.concatenate([found[part] & 0xFFFF, times[part]]).astype(np.int64).tobytes()
 
 
-def document_sets(documents: DataFrame) -> DataFrame:
+def document_sets(documents: DataFrame, page_shingles: int = PAGE_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and ``open``: whether other texts hold enough of its shingles.
 
     ``documents`` has ``doc_id`` (a missing one is :data:`NO_ID`) and ``text``.
@@ -145,15 +149,15 @@ def document_sets(documents: DataFrame) -> DataFrame:
     def pack(batches):
         from pyspark import TaskContext
 
-        task, page = TaskContext.get().partitionId(), Page()
+        task, place, page = TaskContext.get().partitionId(), 0, Page()
         for batch in batches:
             for key, tokens in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
                 page.add(key, tokens)
-                if page.full():
-                    yield batch_of(list(page.rows(task, buckets)), *packed)
-                    page = Page()
+                if page.full(page_shingles):
+                    yield batch_of(list(page.rows(task, place, buckets)), *packed)
+                    place, page = place + 1, Page()
         if page.ids:
-            yield batch_of(list(page.rows(task, buckets)), *packed)
+            yield batch_of(list(page.rows(task, place, buckets)), *packed)
 
     def look_up(table: pa.Table) -> pa.Table:
         pages, bodies = table["page"].to_pylist(), table["body"].to_pylist()

@@ -16,7 +16,7 @@ from steadyload.llm.mixing import mix_sources, mixed_documents
 from steadyload.llm.quality import quality_scores
 from steadyload.llm.repeated_text import without_repeats
 from steadyload.llm.sharding import with_shards
-from steadyload.llm.similarity import similar_groups
+from steadyload.llm.similarity import document_sets, similar_groups
 from steadyload.llm.toxicity import toxicity_scores
 
 SCHEMA = "doc_id bigint, text string, source string, score string, size string, shard string"
@@ -81,6 +81,13 @@ def test_similar_groups(documents, nothing, texts):
     assert similar_groups(nothing).count() == 0
 
 
+def test_adjacent_copies_that_fill_a_page_each(spark):
+    long = words(200, 13)
+    rows = spark.createDataFrame([(i, long) for i in range(5)], "doc_id bigint, text string").coalesce(1)
+    found = document_sets(rows, page_shingles=100).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.open) for r in found) == [(i, 196, True) for i in range(5)]
+
+
 def first_occurrences(texts):
     """Each text's bytes without the 100-byte strings that start earlier."""
     seen, expected = set(), {}
