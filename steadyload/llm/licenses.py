@@ -5,6 +5,10 @@ and ordinary text apart. It is trained on notices varied from the templates
 below and on paragraphs of the corpus itself as the unknown class. A
 temperature fitted on held-out paragraphs calibrates its probabilities, and a
 prediction counts once the paragraph also covers a template of that family.
+
+A notice can stand in running text, where the words around it would outweigh
+it. So the classifier also judges windows of a paragraph, about as long as a
+template. Only windows that cover a template can count, so only those are judged.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadyload.llm.arrays import Block, Words, shingles, text_blocks
+from steadyload.llm.arrays import BASE, STEP, Block, Words, mix, powers, shingles, text_blocks, unshift
 from steadyload.llm.decontamination import plain_words
 from steadyload.llm.staging import staged
 
@@ -58,6 +62,8 @@ BUCKETS = 1 << 12
 BACKGROUND, VARIANTS = 4_000, 60
 #: Share of a template's word pairs that a confirmed paragraph contains.
 LEAST_COVER = 0.6
+#: Words that a window may hold besides the template's own, and windows judged at a time.
+WINDOW_SLACK, WINDOW_BATCH = 6, 10_000
 
 
 def paragraphs(block: Block) -> tuple[Words, np.ndarray]:
@@ -133,8 +139,29 @@ class Classifier:
         sums[np.diff(words.first) == 0, self.families.index(UNKNOWN)] += 1e3
         return sums / self.divisor
 
-    def notices(self, words: Words) -> list[tuple[int, str, float]]:
-        """Paragraph, family and probability of each confirmed notice."""
+    def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """First word and end of each stretch of a paragraph that covers enough of a template."""
+        pairs = mix(words.hashes[:-1] * np.uint64(STEP) + words.hashes[1:])
+        inside = np.ones(len(pairs), bool)
+        edges = words.first[(words.first > 0) & (words.first < len(words.hashes))]
+        inside[edges - 1] = False
+        templates = [template for group in self.pairs.values() for template in group]
+        known = np.flatnonzero(inside & np.isin(pairs, np.concatenate(templates)))
+        line = np.searchsorted(words.first, known, "right")
+        found = []
+        for template in templates:
+            part = np.isin(pairs[known], template)
+            at, owner = known[part], line[part]
+            # Places of a later line lie beyond every window of this one.
+            width = len(template) + WINDOW_SLACK
+            spread = at + owner * width
+            last = np.searchsorted(spread, spread + width) - 1
+            enough = last - np.arange(len(at)) + 1 >= LEAST_COVER * len(template)
+            found.append(np.stack([at[enough], at[last[enough]] + 2]))
+        return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
+
+    def confirmed(self, words: Words) -> list[tuple[int, str, float, int]]:
+        """Text, family, probability and template pairs covered, of each text that is a notice."""
         logits = self.logits(words)
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         shares = odds / odds.sum(axis=1, keepdims=True)
@@ -144,10 +171,40 @@ class Classifier:
             a, b = words.first[line], words.first[line + 1]
             pairs = shingles(Words(words.hashes[a:b], None, None, np.array([0, b - a])), 2)[0]
             name = self.families[best[line]]
-            if max(np.isin(template, pairs).mean() for template in self.pairs[name]) >= LEAST_COVER:
-                found.append((line, name, float(shares[line, best[line]])))
+            covers = [np.isin(template, pairs) for template in self.pairs[name]]
+            if max(cover.mean() for cover in covers) >= LEAST_COVER:
+                found.append((line, name, float(shares[line, best[line]]), max(int(cover.sum()) for cover in covers)))
         return found
 
+    def notices(self, words: Words) -> list[tuple[int, str, float]]:
+        """Paragraph, family and probability of each notice.
+
+        Of windows that overlap, the one that covers most of a template is the
+        notice. A paragraph without such windows can be a notice as a whole.
+        """
+        starts, ends = self.windows(words)
+        # Windows with the same words are judged once.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * powers(BASE, len(words.hashes)), dtype=np.uint64)])
+        alike = (sums[ends] - sums[starts]) * unshift(len(sums))[starts]
+        _, chosen, kind = np.unique(alike, return_index=True, return_inverse=True)
+        verdicts = {}
+        for at in range(0, len(chosen), WINDOW_BATCH):
+            part = chosen[at : at + WINDOW_BATCH]
+            sizes = ends[part] - starts[part]
+            first = np.concatenate([[0], np.cumsum(sizes)])
+            places = np.arange(first[-1]) + np.repeat(starts[part] - first[:-1], sizes)
+            verdicts |= {at + number: notice for number, *notice in self.confirmed(Words(words.hashes[places], None, None, first))}
+        judged = [(window, *verdicts[number]) for window, number in enumerate(kind.tolist()) if number in verdicts]
+        taken, found = np.zeros(len(words.hashes), bool), []
+        for window, name, share, _ in sorted(judged, key=lambda notice: (-notice[3], -notice[2], notice[0])):
+            a, b = starts[window], ends[window]
+            if not taken[a:b].any():
+                taken[a:b] = True
+                found.append((int(np.searchsorted(words.first, a, "right")) - 1, name, share))
+        lines = {line for line, _, _ in found}
+        found += [(line, name, share) for line, name, share, _ in self.confirmed(words) if line not in lines]
+        return sorted(found)
+
 
 def train(documents: DataFrame, text: str = "text") -> Classifier:
     """A classifier for this corpus; :data:`BACKGROUND` bounds what is sampled from it."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from steadyload.llm import chat, repeated_text
 from steadyload.llm.decontamination import find_leaks
 from steadyload.llm.exact_dedup import exact_duplicates
-from steadyload.llm.licenses import license_scan
+from steadyload.llm.licenses import TEMPLATES, license_scan
 from steadyload.llm.mixing import mix_sources, mixed_documents
 from steadyload.llm.quality import quality_scores
 from steadyload.llm.repeated_text import without_repeats
@@ -185,6 +185,17 @@ def test_license_notices(spark, documents):
     assert found.pop(100) == "MIT" and set(found.values()) == {None}
 
 
+def test_license_notices_in_running_text(spark, documents):
+    notices = [(family, template) for family, group in TEMPLATES.items() for template in group]
+    lines = [(100 + n, f"{words(100, 500 + n)} {template} {words(100, 600 + n)}") for n, (_, template) in enumerate(notices)]
+    both = f"{words(80, 14)} Released under the MIT License. {words(40, 15)} Licensed under the Apache License, Version 2.0. {words(80, 16)}"
+    rows = documents.select("doc_id", "text").union(spark.createDataFrame([*lines, (99, both)], "doc_id bigint, text string"))
+    found = {r.doc_id: (r.licenses, r.notices) for r in license_scan(rows).collect()}
+    assert found.pop(99) == (["Apache-2.0", "MIT"], 2)
+    assert [found.pop(100 + n) for n in range(len(notices))] == [([family], 1) for family, _ in notices]
+    assert set(map(str, found.values())) == {"([], 0)"}
+
+
 @pytest.mark.parametrize("score, label, folds", [(toxicity_scores, "toxic", 5), (quality_scores, "quality", 3)])
 def test_held_out_accuracy(spark, data_root, score, label, folds):
     folder = f"{data_root}/sf0.1"
