@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from steadyload.llm.decontamination import find_leaks
 from steadyload.llm.exact_dedup import exact_duplicates
+from steadyload.llm.lexical_search import ranked_documents
 from steadyload.llm.licenses import license_scan
 from steadyload.llm.mixing import mix_sources
 from steadyload.llm.quality import quality_scores
+from steadyload.llm.reference_parsing import without_copied_passages
 from steadyload.llm.repeated_text import without_repeats
 from steadyload.llm.samples import fold
 from steadyload.llm.sharding import shard_of, with_shards
@@ -94,3 +96,15 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones, as word counts and a digest."""
+    cut = without_copied_passages(documents(spark, data_dir))
+    removed = F.aggregate("factors", F.lit(0).cast("bigint"), lambda total, factor: total + factor["words"])
+    return cut.select("doc_id", "n_words", F.coalesce(removed, F.lit(0)).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item."""
+    return ranked_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

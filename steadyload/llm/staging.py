@@ -6,7 +6,12 @@ recomputation. It also tells Spark the table's true size before the next join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from steadyload.workspace import new_folder
 
@@ -27,3 +32,18 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@F.arrow_udf(T.BinaryType())
+def compressed(texts):
+    """Texts as small as they can cheaply be, to join them with something that has to meet them."""
+    codec = pa.Codec("zstd", 1)
+    data = (text.as_buffer() if text.is_valid else b"" for text in texts)
+    return pa.array([len(part).to_bytes(8, "little") + codec.compress(part, asbytes=True) for part in data], pa.binary())
+
+
+def restored(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of :func:`compressed` texts."""
+    codec = pa.Codec("zstd")
+    for part in column.to_pylist():
+        yield codec.decompress(part[8:], int.from_bytes(part[:8], "little"), asbytes=True)
