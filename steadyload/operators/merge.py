@@ -257,6 +257,8 @@ def _partition_filter(parts: Sequence[str], values: Sequence[tuple]) -> Column:
         if any(v[0] is None for v in values):
             cond = cond | F.col(parts[0]).isNull()
         return cond
+    if not values:
+        return F.lit(False)
     return reduce(
         lambda a, b: a | b,
         [
