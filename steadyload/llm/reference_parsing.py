@@ -34,7 +34,9 @@ from steadyload.llm.staging import compressed, restored, staged
 #: Words of the shortest factor.
 WINDOW = 13
 #: Windows of a task's reference block, and those that meet in one block by hash.
-BLOCK_WINDOWS, BUCKET_WINDOWS = 1_500_000, 4_000_000
+BLOCK_WINDOWS, BUCKET_WINDOWS = 1_000_000, 1_000_000
+#: Matches are fewer than windows, so their parts cover the documents of so many parts of windows.
+MATCH_PARTS = 4
 #: Stands for a missing id, which counts as the largest.
 NO_ID = (1 << 63) - 1
 
@@ -149,10 +151,6 @@ def dealt(rows: np.ndarray, part: np.ndarray, parts: int) -> Iterator[tuple[int,
         yield number, packed(rows[order[edges[number] : edges[number + 1]]])
 
 
-def document_parts(matches: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(matches["doc"].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-
-
 FACTORS = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("source", pa.int64()), ("source_start", pa.int32())]))
 
 
@@ -160,18 +158,22 @@ def document_factors(rows: DataFrame, parts: int) -> DataFrame:
     """``doc_id``, ``check`` and ``factors`` of every document with at least one factor.
 
     ``rows`` has ``doc_id``, ``check`` and ``text``. Windows go to the first
-    ``parts`` parts, by hash, and matches to as many further ones, by document.
+    ``parts`` parts, by hash, and matches to further ones, by document.
     """
+    groups = -(-parts // MATCH_PARTS)
     schema = pa.schema([("part", pa.int64()), ("body", pa.binary())])
 
     def batch_of(found: list[tuple[int, bytes]]) -> pa.RecordBatch:
         numbers, bodies = zip(*found) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(bodies, pa.binary())], schema=schema)
 
+    def by_group(matches: np.ndarray) -> list[tuple[int, bytes]]:
+        group = mix(matches["doc"].astype(np.uint64)) % np.uint64(groups)
+        return [(parts + number, body) for number, body in dealt(matches, group, groups)]
+
     def settle(found: list[np.ndarray]) -> pa.RecordBatch:
         matches, first = looked_up(np.concatenate(found))
-        out = [(parts + number, body) for number, body in dealt(matches, document_parts(matches, parts), parts)]
-        return batch_of(out + list(dealt(first, (first["hash"] % np.uint64(parts)).astype(np.int64), parts)))
+        return batch_of(by_group(matches) + list(dealt(first, first["hash"] % np.uint64(parts), parts)))
 
     def factor_block(batches):
         found, count = [], 0
@@ -190,8 +192,7 @@ def document_factors(rows: DataFrame, parts: int) -> DataFrame:
         if part >= parts:
             return table.select(["part", "body"])
         matches, _ = looked_up(np.concatenate([unpacked(body, ENTRY) for body in bodies]))
-        found = [(parts + number, body) for number, body in dealt(matches, document_parts(matches, parts), parts)]
-        return pa.Table.from_batches([batch_of(found)])
+        return pa.Table.from_batches([batch_of(by_group(matches))])
 
     def parse(table: pa.Table) -> pa.Table:
         factors, text = factors_of(np.concatenate([unpacked(body, MATCH) for body in table["body"].to_pylist()]))
@@ -244,8 +245,7 @@ def without_copied_passages(documents: DataFrame, key: str = "doc_id", text: str
     ).withColumn("check", (F.crc32("text") % 65536).cast("int"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # About one window in six bytes.
-    parts = max(4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // 6 // BUCKET_WINDOWS)
-    factors = staged(document_factors(rows, parts), "copied-passages")
+    factors = staged(document_factors(rows, size // 6 // BUCKET_WINDOWS + 1), "copied-passages")
     return (
         rows.select("doc_id", "check", compressed("text").alias("text"))
         .join(factors, ["doc_id", "check"], "left")
