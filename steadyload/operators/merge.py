@@ -18,8 +18,11 @@ overwrite:
    again and rewritten: their untouched rows plus the changed rows go
    through one dynamic partition overwrite, which swaps partitions only after
    the whole job succeeded. An affected partition left with no rows is
-   emptied explicitly. An unpartitioned table is rewritten whole from a
-   staged copy.
+   emptied explicitly. An unpartitioned table is rewritten whole and then
+   switched to its new files.
+
+The changed rows can be kept, with the target rows they replaced. Summaries,
+indexes and an undo are then brought up to date from the change alone.
 
 Semantics follow SQL ``MERGE ... WHEN MATCHED UPDATE ... WHEN NOT MATCHED
 INSERT`` with an ``=`` condition, except that null and repeated batch keys
@@ -35,7 +38,7 @@ A rerun does not repair that; restore the affected partitions first.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,12 +48,16 @@ from steadyload.operators.tables import table_partition_columns
 from steadyload.operators.writes import (
     aligned,
     empty_partition,
-    overwrite_mode,
     replace_partitions,
     stage,
+    staging,
+    switch_table,
+    write_copy,
 )
+from steadyload.workspace import remove_folder
 
 _ACTION = "__merge_action"
+_BEFORE = "__merge_before"
 _DELETE = "__merge_delete"
 
 
@@ -60,11 +67,19 @@ class MergeKeyError(ValueError):
 
 @dataclass(frozen=True)
 class MergeReport:
+    """What a merge did.
+
+    ``changes``, if kept, has one row per target row written or removed:
+    ``action`` (updated, inserted or deleted), ``before`` and ``after``, the
+    whole row each time, null where there is none.
+    """
+
     batch_rows: int
     updated: int
     inserted: int
     deleted: int
     partitions: int
+    changes: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 def source(column: str) -> Column:
@@ -109,8 +124,8 @@ def changed_rows(
 
     One row per matched target row (``updated``, or ``deleted`` when the batch
     row is a delete) and one per unmatched batch row that is not a delete
-    (``inserted``). Columns are the target's, plus ``__merge_action``. Both
-    kinds need the matched rows: ``fix`` may write them down, which saves a
+    (``inserted``). Columns are the target's, plus ``__merge_action`` and, as
+    ``__merge_before``, the target row as it was. Both kinds need the matched rows: ``fix`` may write them down, which saves a
     second scan of the target.
     """
     columns = target_df.columns
@@ -130,6 +145,7 @@ def changed_rows(
             for c in columns
         ],
         F.when(source(_DELETE), F.lit("deleted")).otherwise(F.lit("updated")).alias(_ACTION),
+        F.struct(*[target(c).alias(c) for c in columns]).alias(_BEFORE),
         *[source(k).alias(column) for k, column in zip(keys, key_columns)],
     ))
     matched_keys = updated.select(*[F.col(column).alias(k) for k, column in zip(keys, key_columns)]).distinct()
@@ -137,6 +153,7 @@ def changed_rows(
     inserted = unmatched.filter(~source(_DELETE)).select(
         *[insert[c].cast(target_df.schema[c].dataType).alias(c) for c in columns],
         F.lit("inserted").alias(_ACTION),
+        F.lit(None).cast(target_df.schema).alias(_BEFORE),
     )
     return updated.drop(*key_columns).unionByName(inserted)
 
@@ -153,7 +170,7 @@ def merged(
     changes = changed_rows(target_df, batch, keys, update, insert, delete_when)
     untouched = target_df.join(batch.select(*keys), list(keys), "left_anti")
     return untouched.unionByName(
-        changes.filter(F.col(_ACTION) != "deleted").drop(_ACTION)
+        changes.filter(F.col(_ACTION) != "deleted").drop(_ACTION, _BEFORE)
     )
 
 
@@ -165,6 +182,8 @@ def upsert(
     insert: Mapping[str, Column] | None = None,
     delete_when: Column | None = None,
     derive: Callable[[DataFrame], DataFrame] | None = None,
+    keep_changes: bool = False,
+    key_partitions: DataFrame | None = None,
 ) -> MergeReport:
     """Merge ``batch`` into catalog table ``table`` on ``keys``.
 
@@ -174,70 +193,72 @@ def upsert(
     name). ``delete_when`` marks batch rows that remove their match and are
     never inserted. ``derive`` recomputes columns stored only for layout,
     such as a partition column computed from a business column.
+
+    ``keep_changes`` puts the changed rows into the report. ``key_partitions``
+    says which partitions hold which keys (columns: keys and partition columns);
+    without it, the target's own keys are searched.
     """
     spark = batch.sparkSession
-    staged_batch = stage(batch, "merge-batch")
-    rows = check_keys(staged_batch, keys)
-    if rows == 0:
-        return MergeReport(0, 0, 0, 0, 0)
-
-    stored = spark.table(table)
-    columns = stored.columns
-    parts = table_partition_columns(spark, table)
-    batch_keys = staged_batch.select(*keys)
-    if parts:
-        # A key-only scan finds the partitions holding a batch key; only
-        # those are read whole afterwards.
-        old_parts = [
-            tuple(r)
-            for r in stored.select(*keys, *parts)
-            .join(batch_keys, list(keys), "left_semi")
-            .select(*parts)
-            .distinct()
-            .collect()
-        ]
-        candidates = stored.filter(_partition_filter(parts, old_parts))
-    else:
-        old_parts = []
-        candidates = stored
-
-    changes = changed_rows(candidates, staged_batch, keys, update, insert, delete_when, lambda rows: stage(rows, "merge-matched"))
-    if derive is not None:
-        changes = derive(changes)
-    changes = stage(changes.select(*columns, _ACTION), "merge-changes")
-    # One small aggregation gives the action counts and the partitions the
-    # changed rows go to.
-    summary = changes.groupBy(_ACTION, *parts).agg(F.count(F.lit(1)).alias("n")).collect()
-    counts: dict[str, int] = {}
-    new_parts: set[tuple] = set()
-    for r in summary:
-        counts[r[_ACTION]] = counts.get(r[_ACTION], 0) + r["n"]
-        if r[_ACTION] != "deleted":
-            new_parts.add(tuple(r[c] for c in parts))
-    report = dict(
-        batch_rows=rows,
-        updated=counts.get("updated", 0),
-        inserted=counts.get("inserted", 0),
-        deleted=counts.get("deleted", 0),
-    )
-    written = changes.filter(F.col(_ACTION) != "deleted").drop(_ACTION)
-
+    with staging(spark) as keep:
+        staged_batch = keep(batch, "merge-batch")
+        rows = check_keys(staged_batch, keys)
+        stored = spark.table(table)
+        parts = table_partition_columns(spark, table)
+        batch_keys = staged_batch.select(*keys)
+        if parts and rows:
+            # Only the partitions holding a batch key are read whole afterwards.
+            known = stored if key_partitions is None else key_partitions
+            found = known.select(*keys, *parts).join(batch_keys, list(keys), "left_semi").select(*parts).distinct()
+            old_parts = [tuple(r) for r in found.collect()]
+            candidates = stored.filter(_partition_filter(parts, old_parts))
+        else:
+            old_parts, candidates = [], stored if rows else stored.filter(F.lit(False))
+
+        changes = changed_rows(candidates, staged_batch, keys, update, insert, delete_when, lambda df: keep(df, "merge-matched"))
+        if derive is not None:
+            changes = derive(changes)
+        changes = changes.select(*stored.columns, _ACTION, *([_BEFORE] if keep_changes else []))
+        changes = (stage if keep_changes else keep)(changes, "merge-changes")
+        # One small aggregation gives the action counts and the partitions the
+        # changed rows go to.
+        summary = changes.groupBy(_ACTION, *parts).agg(F.count(F.lit(1)).alias("n")).collect()
+        counts = dict.fromkeys(("updated", "inserted", "deleted"), 0)
+        for r in summary:
+            counts[r[_ACTION]] += r["n"]
+        new_parts = {tuple(r[c] for c in parts) for r in summary if r[_ACTION] != "deleted"}
+        affected = 0
+        if summary:
+            written = changes.filter(F.col(_ACTION) != "deleted").select(*stored.columns)
+            affected = replace_keys(table, batch_keys, written, set(old_parts), new_parts)
+        return MergeReport(batch_rows=rows, partitions=affected, changes=_as_change_set(changes) if keep_changes else None, **counts)
+
+
+def _as_change_set(changes: DataFrame) -> DataFrame:
+    columns = [c for c in changes.columns if c not in (_ACTION, _BEFORE)]
+    after = F.when(F.col(_ACTION) != "deleted", F.struct(*columns))
+    return changes.select(F.col(_ACTION).alias("action"), F.col(_BEFORE).alias("before"), after.alias("after"))
+
+
+def replace_keys(table: str, keys: DataFrame, rows: DataFrame, old_parts: set[tuple], new_parts: set[tuple]) -> int:
+    """Put ``rows`` in the place of all rows with one of ``keys``; returns the number of partitions rewritten.
+
+    ``old_parts`` are the partitions that may hold a key, ``new_parts`` those
+    that ``rows`` go to. On an unpartitioned table both are empty.
+    """
+    spark = rows.sparkSession
+    stored, parts = spark.table(table), table_partition_columns(spark, table)
     if not parts:
-        content = stored.join(batch_keys, list(keys), "left_anti").unionByName(written)
-        fixed = stage(aligned(content, table), "merge-table")
-        with overwrite_mode(spark, "static"):
-            fixed.write.insertInto(table, overwrite=True)
-        return MergeReport(partitions=1, **report)
-
-    affected = sorted(set(old_parts) | new_parts, key=repr)
-    if not affected:
-        return MergeReport(partitions=0, **report)
-    kept = stored.filter(_partition_filter(parts, affected)).join(batch_keys, list(keys), "left_anti")
-    replace_partitions(kept.unionByName(written), table)
+        content = stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+        remove_folder(spark, switch_table(spark, table, write_copy(content, table)))
+        return 1
+
+    affected = sorted(old_parts | new_parts, key=repr)
+    kept = stored.filter(_partition_filter(parts, affected)).join(keys, keys.columns, "left_anti")
+    replace_partitions(kept.unionByName(rows), table)
 
     # A partition whose every row was deleted or moved away is not part of
     # the overwrite above; empty it.
-    vacated = [p for p in old_parts if p not in new_parts]
+    vacated = sorted(old_parts - new_parts, key=repr)
     if vacated:
         remaining = {
             tuple(r)
@@ -246,7 +267,7 @@ def upsert(
         for p in vacated:
             if p not in remaining:
                 empty_partition(spark, table, dict(zip(parts, p)))
-    return MergeReport(partitions=len(affected), **report)
+    return len(affected)
 
 
 def _partition_filter(parts: Sequence[str], values: Sequence[tuple]) -> Column:

@@ -21,14 +21,15 @@ with reordered columns of one type cannot be written into the wrong ones.
 
 A dynamic overwrite writes into a staging folder and swaps partitions only
 after every task succeeded, so a failing batch leaves the table intact. A
-static overwrite deletes first; ``replace_table`` therefore stages the batch
-to files before it touches the table.
+static overwrite deletes first. ``replace_table`` therefore writes an
+unpartitioned table's new rows to a folder of their own and then points the
+table at it: readers find the old rows or the new ones, never a part.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from steadyload.operators.tables import table_partition_columns
-from steadyload.workspace import new_folder
+from steadyload.workspace import new_folder, remove_folder, sibling_folder, sql_string
 
 _MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
 
@@ -140,28 +141,67 @@ def stage(df: DataFrame, purpose: str, partition_by: list[str] | None = None) ->
     return spark.read.parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A :func:`stage` whose copies are removed at the end.
+
+    When the work inside fails, they stay for a look at what went wrong.
+    """
+    paths: list[str] = []
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        paths.append(new_folder(spark, purpose))
+        df.write.mode("errorifexists").parquet(paths[-1])
+        return spark.read.parquet(paths[-1])
+
+    yield keep
+    for path in paths:
+        remove_folder(spark, path)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder a catalog table reads."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table})
+    return details.filter("col_name = 'Location'").first()["data_type"].removeprefix("file:")
+
+
+def write_copy(df: DataFrame, table: str) -> str:
+    """Write ``df`` beside the files of an unpartitioned ``table``; returns the new folder."""
+    path = sibling_folder(table_location(df.sparkSession, table))
+    aligned(df, table).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def switch_table(spark: SparkSession, table: str, path: str) -> str:
+    """Point an unpartitioned ``table`` at other files, in one step of the catalog; returns the old folder."""
+    old = table_location(spark, table)
+    spark.sql(f"ALTER TABLE IDENTIFIER(:t) SET LOCATION {sql_string(path)}", args={"t": table})
+    spark.catalog.refreshTable(table)
+    return old
+
+
 def replace_table(df: DataFrame, table: str) -> None:
     """Make ``table`` hold exactly ``df``'s rows (static overwrite).
 
     Partitions absent from ``df`` are emptied, but only once its own are
     written: if that write fails, a partitioned table keeps its old rows. An
-    unpartitioned table has no such step, as its overwrite deletes before it
-    writes; the batch is staged first, so only the copy itself can fail.
+    unpartitioned table is switched to new files once they are complete. Its
+    old files are removed if this run made them; files of earlier runs stay,
+    as others may still read them.
     """
     spark = df.sparkSession
     parts = table_partition_columns(spark, table)
-    batch = _guard_partition_values(aligned(df, table), parts)
-    staged = stage(batch, "replace-table")
-    if parts:
+    if not parts:
+        remove_folder(spark, switch_table(spark, table, write_copy(df, table)))
+        return
+    with staging(spark) as keep:
+        staged = keep(_guard_partition_values(aligned(df, table), parts), "replace-table")
         before = spark.table(table).select(*parts).distinct().collect()
         replace_partitions(staged, table)
         new = {tuple(r) for r in staged.select(*parts).distinct().collect()}
         for old in before:
             if tuple(old) not in new:
                 empty_partition(spark, table, old.asDict())
-        return
-    with overwrite_mode(spark, "static"):
-        staged.write.insertInto(table, overwrite=True)
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:

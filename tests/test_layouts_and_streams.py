@@ -10,7 +10,7 @@ from steadyload.operators.checks import fingerprint
 from steadyload.operators.merge import source, upsert
 from steadyload.operators.sequence import balanced_row_number
 from steadyload.operators.tables import ensure_table
-from steadyload.operators.writes import append
+from steadyload.operators.writes import append, replace_table
 from steadyload.plans import backfill, loads, runs
 from steadyload.streaming import jobs as streaming
 from steadyload.workspace import new_folder, new_table_name
@@ -81,3 +81,42 @@ def several_files(spark, sf001):
 def test_streams_do_not_depend_on_the_number_of_files(spark, sf001, several_files, job):
     rows = lambda folder: sorted(map(str, job(spark, folder).collect()))
     assert rows(several_files) == rows(sf001)
+
+
+@pytest.mark.parametrize("parts", [[], ["day"], ["region", "day"]])
+def test_merge_of_new_keys_only(spark, parts):
+    schema = T.StructType().add("id", "string").add("v", "integer").add("region", "string").add("day", "string")
+    table = new_table_name("new_keys")
+    ensure_table(spark, table, schema, parts, new_folder(spark, "new-keys"))
+    for rows in ([("a", 1, "x", "d1")], [("b", 1, "x", "d1"), ("c", 1, "y", None)]):
+        report = upsert(spark.createDataFrame(rows, schema), table, ["id"], update={"v": source("v")})
+        assert (report.updated, report.inserted) == (0, len(rows))
+    assert sorted(r.id for r in spark.table(table).collect()) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("parts", [[], ["day"]])
+def test_merge_keeps_rows_before_and_after(spark, parts):
+    schema = T.StructType().add("id", "string").add("v", "integer").add("day", "string")
+    table = new_table_name("changes")
+    ensure_table(spark, table, schema, parts, new_folder(spark, "changes"))
+    append(spark.createDataFrame([("a", 1, "d1"), ("a", 2, "d2"), ("b", 1, "d1"), ("z", 1, "d1")], schema), table)
+    batch = spark.createDataFrame([("a", 7, "d3", False), ("b", 0, "d1", True), ("c", 5, "d1", False)], "id string, v int, day string, gone boolean")
+    report = upsert(batch, table, ["id"], update={c: source(c) for c in ("v", "day")}, delete_when=F.col("gone"), keep_changes=True)
+    found = {(r.action, r.before and tuple(r.before), r.after and tuple(r.after)) for r in report.changes.collect()}
+    assert found == {
+        ("updated", ("a", 1, "d1"), ("a", 7, "d3")), ("updated", ("a", 2, "d2"), ("a", 7, "d3")),
+        ("deleted", ("b", 1, "d1"), None), ("inserted", None, ("c", 5, "d1")),
+    }
+    assert sorted(map(tuple, spark.table(table).select("id", "v").collect())) == [("a", 7), ("a", 7), ("c", 5), ("z", 1)]
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark):
+    table = new_table_name("replaced")
+    ensure_table(spark, table, T.StructType().add("id", "long"), (), new_folder(spark, "replaced"))
+    replace_table(spark.range(5), table)
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        replace_table(broken, table)
+    assert spark.table(table).count() == 5
+    replace_table(spark.range(7), table)
+    assert spark.table(table).count() == 7
