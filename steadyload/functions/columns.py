@@ -41,6 +41,11 @@ def real_date(c: str | Column) -> Column:
     return F.when(text.rlike(_DAY_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def folder_value(c: str | Column) -> Column:
+    """Any text as a partition value that tells null, empty and all other texts apart."""
+    return F.coalesce(F.concat(F.lit("is "), col(c)), F.lit("null"))
+
+
 def greatest_row(*cols: str | Column) -> Column:
     """A struct that orders rows by ``cols`` in turn, nulls lowest.
 

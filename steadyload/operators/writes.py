@@ -166,9 +166,16 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def write_copy(df: DataFrame, table: str) -> str:
-    """Write ``df`` beside the files of an unpartitioned ``table``; returns the new folder."""
+    """Write ``df`` beside the files of an unpartitioned ``table``; returns the new folder.
+
+    What a failed write leaves behind is removed.
+    """
     path = sibling_folder(table_location(df.sparkSession, table))
-    aligned(df, table).write.mode("errorifexists").parquet(path)
+    try:
+        aligned(df, table).write.mode("errorifexists").parquet(path)
+    except Exception:
+        remove_folder(df.sparkSession, path)
+        raise
     return path
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from steadyload.functions.columns import blank, real_date
 from steadyload.operators.merge import MergeReport, source, upsert
 from steadyload.operators.tables import create_if_absent, ensure_schema, ensure_table
-from steadyload.operators.writes import append, replace_partition, replace_partitions, replace_table
+from steadyload.operators.writes import append, replace_partition, replace_partitions, replace_table, stage
 from steadyload.plans.common import (
     FEED_COLUMNS,
     LEDGER_COLUMNS,
@@ -90,7 +90,14 @@ def _full_update(stamp: Column) -> dict[str, Column]:
     return update
 
 
-def merge_day(spark: SparkSession, feed_df: DataFrame, table: str, load_date: str) -> MergeReport:
+def merge_day(
+    spark: SparkSession,
+    feed_df: DataFrame,
+    table: str,
+    load_date: str,
+    keep_changes: bool = False,
+    key_partitions: DataFrame | None = None,
+) -> MergeReport:
     """Upsert one extract day: matched rows take every version column."""
     batch = one_version_per_order(loadable(day_batch(feed_df, load_date), "merge-day"))
     stamp = load_time()
@@ -101,6 +108,8 @@ def merge_day(spark: SparkSession, feed_df: DataFrame, table: str, load_date: st
         update=_full_update(stamp),
         insert={"_loaded_at": stamp},
         derive=with_order_day,
+        keep_changes=keep_changes,
+        key_partitions=key_partitions,
     )
 
 
@@ -186,14 +195,20 @@ def range_batch(feed_df: DataFrame, start: str, end: str) -> DataFrame:
     return feed_df.filter(F.col("load_date").between(F.lit(start), F.lit(end)))
 
 
+def checked_range(start: str | None, end: str | None) -> tuple[str, str]:
+    """The range, if it has at least one day; otherwise an error, before anything is read."""
+    if start is None or end is None or date.fromisoformat(start) > date.fromisoformat(end):
+        raise ValueError(f"backfill range {start}..{end} is empty or reversed")
+    return start, end
+
+
 def backfill(spark: SparkSession, feed_df: DataFrame, table: str, start: str, end: str) -> tuple[MergeReport, DataFrame]:
     """Reprocess extract days ``start``..``end`` as one merge.
 
     Returns the merge report and the per-day batch counts (distinct usable
     order ids per extract day), zero for days the feed lacks.
     """
-    if start is None or end is None or date.fromisoformat(start) > date.fromisoformat(end):
-        raise ValueError(f"backfill range {start}..{end} is empty or reversed")
+    checked_range(start, end)
     rows = loadable(range_batch(feed_df, start, end), "backfill")
     batch = one_version_per_order(rows, by_load_date=True)
     stamp = load_time()
@@ -208,6 +223,31 @@ def backfill(spark: SparkSession, feed_df: DataFrame, table: str, start: str, en
     return report, day_counts(spark, rows, start, end)
 
 
+def backfill_order_days(spark: SparkSession, feed_df: DataFrame, table: str, start: str, end: str) -> DataFrame:
+    """Replace order days ``start``..``end`` whole with the source's current orders, in one overwrite.
+
+    The bulk repair after a transform bug: copies and orders that the source
+    no longer has vanish from the days it delivers. Days without any source
+    row keep theirs, as an empty feed means an outage and not an empty day.
+    Returns the batch rows per order day, zero for days the feed lacks.
+    """
+    checked_range(start, end)
+    day = real_date("order_date")
+    in_range = loadable(feed_df.filter(day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))), "order-day-backfill")
+    batch = one_version_per_order(in_range, by_load_date=True).withColumn("_loaded_at", load_time())
+    replace_partitions(with_order_day(batch.select(*LEDGER_COLUMNS)), table)
+    return day_counts(spark, batch.select("order_id", F.col("order_date").alias("load_date")), start, end)
+
+
+def day_overwrite_backfill(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-03-30", runs: int = 2) -> DataFrame:
+    """A bulk repair of order days run ``runs`` times over a copy of the ledger."""
+    checked_range(start, end)
+    table = new_order_target(spark, ledger(spark, data_dir), "day_overwrite_backfill")
+    for _ in range(runs):
+        stage(backfill_order_days(spark, feed(spark, data_dir), table, start, end), "order-day-report")
+    return order_target_rows(spark, table)
+
+
 def day_counts(spark: SparkSession, rows: DataFrame, start: str, end: str) -> DataFrame:
     """Distinct order ids per extract day over a calendar range, zero-filled."""
     calendar = spark.range(1).select(
@@ -393,6 +433,13 @@ MERGE_UPSERT_LOAD_SQL = _full_merge_sql("load_date = '2024-01-15'", False)
 # order_backfill without _loaded_at.
 ORDER_BACKFILL_SQL = _full_merge_sql("load_date BETWEEN '2024-01-10' AND '2024-02-08'", True)
 
+# day_overwrite_backfill without _loaded_at.
+DAY_OVERWRITE_BACKFILL_SQL = f"""WITH {_batch_sql("""regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  AND try_strptime(order_date, '%Y-%m-%d') BETWEEN '2024-01-01' AND '2024-03-30'""", True)}
+SELECT {_BIZ} FROM b
+UNION ALL SELECT {_BIZ} FROM order_ledger WHERE order_date NOT IN (SELECT order_date FROM b)
+"""
+
 # daily_order_load without updated_at and _loaded_at.
 DAILY_ORDER_LOAD_SQL = f"""WITH {_batch_sql("load_date = '2024-02-15'", False)}
 SELECT l.order_id, l.customer_id, l.product, l.qty, l.unit_price, b.status, l.order_date

@@ -84,34 +84,34 @@ def _ranking(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}") for c in _RANK], greatest_row(*[f"{prefix}{c}" for c in FEED_COLUMNS]))
 
 
-def streaming_feed_upsert_to(spark: SparkSession, path: str, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Keep ``table`` current from the feed stream at ``path``.
+def feed_batch_upsert(batch: DataFrame, table: str) -> None:
+    """Bring ``table`` up to date with one batch of feed rows.
 
-    Per batch: rows with a blank order id are quarantined; each order keeps
-    its greatest row by (updated_at, load_date, run_id, whole row), and it
-    replaces the stored row only when it is greater. Applying a batch twice
-    leaves the same table.
+    Rows with a blank order id are quarantined; each order keeps its greatest
+    row by (updated_at, load_date, run_id, whole row), and it replaces the
+    stored row only when it is greater. Applying a batch twice leaves the
+    same table.
     """
+    quarantine(batch.filter(blank("order_id")), "stream-feed-upsert")
+    rows = batch.filter(~blank("order_id"))
+    best = rows.groupBy("order_id").agg(F.max(F.struct(_ranking().alias("r"), F.struct(*FEED_COLUMNS).alias("row"))).alias("b"))
+    incoming = best.select(*[F.col(f"b.row.{c}").alias(c) for c in FEED_COLUMNS])
+    # The batch's own session has seen the last merge; another may hold an older file list.
+    stored = batch.sparkSession.table(table).select(*FEED_COLUMNS).join(incoming.select("order_id"), "order_id", "left_semi")
+    both = incoming.unionByName(stored)
+    winners = both.groupBy("order_id").agg(F.max(F.struct(_ranking().alias("r"), F.struct(*FEED_COLUMNS).alias("row"))).alias("b"))
+    upsert(
+        winners.select(*[F.col(f"b.row.{c}").alias(c) for c in FEED_COLUMNS]),
+        table,
+        ["order_id"],
+        update={c: source(c) for c in FEED_COLUMNS if c != "order_id"},
+        derive=lambda df: df.withColumn("order_day", real_date("order_date")),
+    )
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        quarantine(batch.filter(blank("order_id")), "stream-feed-upsert")
-        rows = batch.filter(~blank("order_id"))
-        best = rows.groupBy("order_id").agg(F.max(F.struct(_ranking().alias("r"), F.struct(*FEED_COLUMNS).alias("row"))).alias("b"))
-        incoming = best.select(*[F.col(f"b.row.{c}").alias(c) for c in FEED_COLUMNS])
-        # The batch's own session has seen the last merge; another may hold an older file list.
-        stored = batch.sparkSession.table(table).select(*FEED_COLUMNS).join(incoming.select("order_id"), "order_id", "left_semi")
-        both = incoming.unionByName(stored)
-        winners = both.groupBy("order_id").agg(F.max(F.struct(_ranking().alias("r"), F.struct(*FEED_COLUMNS).alias("row"))).alias("b"))
-        batch_rows = winners.select(*[F.col(f"b.row.{c}").alias(c) for c in FEED_COLUMNS])
-        upsert(
-            batch_rows,
-            table,
-            ["order_id"],
-            update={c: source(c) for c in FEED_COLUMNS if c != "order_id"},
-            derive=lambda df: df.withColumn("order_day", real_date("order_date")),
-        )
 
-    run_to_end(feed_stream(spark, path, files_per_batch), handle, checkpoint)
+def streaming_feed_upsert_to(spark: SparkSession, path: str, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Keep ``table`` current from the feed stream at ``path``."""
+    run_to_end(feed_stream(spark, path, files_per_batch), lambda batch, epoch: feed_batch_upsert(batch, table), checkpoint)
     spark.catalog.refreshTable(table)
 
 
