@@ -87,21 +87,47 @@ def runs_of(words: Words) -> tuple[int, np.ndarray]:
     return size, np.unique(shingles(words, size)[0])
 
 
-def build_index(texts: list[str]) -> Index:
+class Statistics(NamedTuple):
+    """Number, mean and greatest length of all items, and the number of items with each word."""
+
+    items: int
+    mean: float
+    longest: int
+    holders: dict[int, int]
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """``part``, ``length`` and distinct ``words`` (hashes) of every item."""
+
+    def split(batches):
+        for batch in batches:
+            found = [words_of(text).hashes for text in batch.column(1).to_pylist()]
+            distinct = [np.unique(hashes).view(np.int64) for hashes in found]
+            columns = [batch.column(0), pa.array([len(hashes) for hashes in found], pa.int64()), pa.array(distinct, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "length", "words"])
+
+    return staged(items.select("part", "text").mapInArrow(split, "part bigint, length bigint, words array<bigint>"), "item-words")
+
+
+def statistics(words: DataFrame, part: int) -> Statistics:
+    """Figures of all items, with the words of one part only, as that part is indexed alone."""
+    whole = words.agg(F.count(F.lit(1)).alias("items"), F.avg("length").alias("mean"), F.max("length").alias("longest")).first()
+    each = words.select("part", F.explode("words").alias("word"))
+    holders = each.groupBy("word").agg(F.count(F.lit(1)).alias("items"), F.max((F.col("part") == part).cast("int")).alias("here"))
+    held = {row["word"] & 0xFFFFFFFFFFFFFFFF: row["items"] for row in holders.filter("here = 1").collect()}
+    return Statistics(whole["items"], max(whole["mean"] or 1, 1), whole["longest"] or 0, held)
+
+
+def build_index(texts: list[str], known: Statistics) -> Index:
     """The inverted index of these items, impacts relative to each item's own score."""
     words = [words_of(text) for text in texts]
     lengths = np.array([len(w.hashes) for w in words], float)
-    mean = max(lengths.mean(), 1) if len(lengths) else 1
     counts = [np.unique(w.hashes, return_counts=True) for w in words]
-    document_frequency: dict[int, int] = defaultdict(int)
-    for terms, _ in counts:
-        for term in terms.tolist():
-            document_frequency[term] += 1
     lists: dict[int, list[tuple[int, float]]] = defaultdict(list)
     for item, (terms, times) in enumerate(counts):
-        frequency = np.array([document_frequency[t] for t in terms.tolist()], float)
-        rarity = np.log(1 + (len(texts) - frequency + 0.5) / (frequency + 0.5))
-        impact = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / mean))
+        frequency = np.array([known.holders[t] for t in terms.tolist()], float)
+        rarity = np.log(1 + (known.items - frequency + 0.5) / (frequency + 0.5))
+        impact = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / known.mean))
         for term, value in zip(terms.tolist(), (impact / max(impact.sum(), 1e-9)).tolist()):
             lists[term].append((item, value))
     terms = np.array(sorted(lists), np.uint64)
@@ -122,7 +148,7 @@ def build_index(texts: list[str]) -> Index:
     items = np.array([item for p in kept for item in p.items], np.int64)
     impacts = np.array([impact for p in kept for impact in p.impacts], float)
     parts = [[runs_of(words_of(part)) for part in question_and_answer(text)] for text in texts]
-    return Index(terms, postings, first, items, impacts, THRESHOLD - spent, parts, 2 * int(max(lengths.max() if len(lengths) else 0, 32)))
+    return Index(terms, postings, first, items, impacts, THRESHOLD - spent, parts, 2 * max(known.longest, 32))
 
 
 def block_max_wand(lists: list[Postings], threshold: float) -> list[tuple[int, float]]:
@@ -238,29 +264,31 @@ def find_leaks(
 
     Items without words, and null texts on either side, match nothing. A
     benchmark above ``index_bytes`` is searched in parts, one index after the
-    other. Documents that repeat an id are reported each.
+    other; word frequencies and lengths are those of all items, so the parts
+    change no score. Documents that repeat an id are reported each.
     """
-    items = staged(benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("text")).filter("text rlike '[^ ]'"), "items")
+    items = benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("text")).filter("text rlike '[^ ]'")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // index_bytes)
-    found = None
-    for part in range(max(parts, 1)):
-        rows = items.filter(F.pmod(F.xxhash64("text", "item_id"), F.lit(max(parts, 1))) == part).collect()
-        leaks = search(documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), rows, items.schema["item_id"].dataType)
+    parts = max(-(-total // index_bytes), 1)
+    items = staged(items.withColumn("part", F.pmod(F.xxhash64("text", "item_id"), F.lit(parts))), "items")
+    words, found = item_words(items), None
+    for part in range(parts):
+        rows = items.filter(F.col("part") == part).collect()
+        index = build_index([row["text"] for row in rows], statistics(words, part))
+        texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+        leaks = search(texts, index, [row["item_id"] for row in rows], items.schema["item_id"].dataType)
         found = leaks if found is None else found.unionByName(leaks)
     return found.withColumnsRenamed({"doc_id": key, "item_id": item})
 
 
-def search(documents: DataFrame, items: list, item_type) -> DataFrame:
-    """Leaks of these items, from one pass over the documents."""
-    index = documents.sparkSession.sparkContext.broadcast(build_index([row["text"] for row in items]))
-    ids = [row["item_id"] for row in items]
+def search(documents: DataFrame, index: Index, ids: list, item_type) -> DataFrame:
+    """Leaks of the indexed items, from one pass over the documents."""
 
     def find(batches):
         for batch in batches:
             found = {}
             for block in text_blocks(batch.column(1)):
-                found |= leaks_in(block, index.value)
+                found |= leaks_in(block, index)
             rows = pa.array([row for row, _ in found], pa.int64())
             values = list(zip(*found.values())) or [(), (), ()]
             columns = [batch.column(0).take(rows), pa.array([ids[i] for _, i in found], item_kind)]

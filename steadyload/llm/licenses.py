@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from steadyload.llm.arrays import BASE, STEP, Block, Words, mix, powers, shingles, text_blocks, unshift
 from steadyload.llm.decontamination import plain_words
+from steadyload.llm.samples import smallest_hashes_only
 from steadyload.llm.staging import staged
 
 UNKNOWN = "unknown"
@@ -206,14 +207,14 @@ class Classifier:
         return sorted(found)
 
 
-def train(documents: DataFrame, text: str = "text") -> Classifier:
-    """A classifier for this corpus; :data:`BACKGROUND` bounds what is sampled from it."""
+def train(documents: DataFrame, text: str = "text", background_texts: int = BACKGROUND) -> Classifier:
+    """A classifier for this corpus; ``background_texts`` bounds the documents sampled from it."""
     spark = documents.sparkSession
+    texts = documents.select(F.col(text).alias("text")).filter("text is not null")
     lines = (
-        documents.select(F.col(text).alias("text"))
-        .filter("text is not null")
+        smallest_hashes_only(texts, background_texts, "text")
         .orderBy(F.xxhash64("text"))
-        .limit(BACKGROUND)
+        .limit(background_texts)
         .select(F.explode(F.slice(F.shuffle(F.split("text", "\n"), F.lit(7)), 1, 2)).alias("line"))
     )
     background = sorted({row["line"] for row in lines.collect()} - {""})
@@ -240,13 +241,14 @@ def train(documents: DataFrame, text: str = "text") -> Classifier:
     return found
 
 
-def license_scan(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def license_scan(documents: DataFrame, key: str = "doc_id", text: str = "text", background_texts: int = BACKGROUND) -> DataFrame:
     """Per document: ``license`` of its surest notice, all ``licenses``, ``notices`` and ``probability``.
 
     A document without a notice, or without text, has a null licence, an empty
-    list, 0 notices and a null probability.
+    list, 0 notices and a null probability. ``background_texts`` documents at
+    most show the classifier what ordinary text looks like.
     """
-    classifier = documents.sparkSession.sparkContext.broadcast(train(documents, text))
+    classifier = train(documents, text, background_texts)
 
     def scan(batches):
         for batch in batches:
@@ -254,7 +256,7 @@ def license_scan(documents: DataFrame, key: str = "doc_id", text: str = "text")
             for block in text_blocks(batch.column(1)):
                 words, first = paragraphs(block)
                 found: list[list] = [[] for _ in range(block.size)]
-                for line, name, share in classifier.value.notices(words):
+                for line, name, share in classifier.notices(words):
                     found[int(np.searchsorted(first, line, "right")) - 1].append((share, name))
                 best += [max(notices)[1] if notices else None for notices in found]
                 shares += [max(notices)[0] if notices else None for notices in found]

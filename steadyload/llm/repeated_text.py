@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyload.llm.arrays import Block, mix, running_hash, text_blocks, unshift
-from steadyload.llm.staging import staged
+from steadyload.llm.staging import compressed, restored, staged
 
 #: Bytes of a string that counts as repeated.
 LENGTH = 100
@@ -220,7 +220,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     @F.arrow_udf("struct<removed: array<struct<first: int, end: int>>, kept: binary>")
     def cut(texts, marks):
         removed, kept = [], []
-        for text, spans in zip(texts.cast(pa.large_binary()).to_pylist(), marks.to_pylist()):
+        for text, spans in zip(restored(texts), marks.to_pylist()):
             merged: list[list[int]] = []
             for first, last in sorted((span["first"], span["last"]) for span in spans or ()):
                 if merged and first <= merged[-1][1]:
@@ -233,11 +233,12 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         kinds = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])), pa.binary()
         return pa.StructArray.from_arrays([pa.array(removed, kinds[0]), pa.array(kept, kinds[1])], ["removed", "kept"])
 
+    packed_rows = rows.select("doc_id", "check", F.octet_length("text").cast("bigint").alias("n_bytes"), compressed("text").alias("text"))
     return (
-        rows.join(staged(marks, "repeat-marks"), ["doc_id", "check"], "left")
+        packed_rows.join(staged(marks, "repeat-marks"), ["doc_id", "check"], "left")
         .select(
             F.when(F.col("doc_id") != missing, F.col("doc_id")).alias(key),
-            F.octet_length("text").cast("bigint").alias("n_bytes"),
+            "n_bytes",
             cut("text", "marks").alias("cut"),
         )
         .select(key, "n_bytes", "cut.removed", "cut.kept")

@@ -13,6 +13,16 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(0)) % folds
 
 
+def smallest_hashes_only(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """Somewhat more than the ``count`` rows with the smallest hashes of ``columns``.
+
+    Whoever wants exactly the smallest then sorts about ``count`` rows, not
+    that many of every partition.
+    """
+    share = 1.5 * (count + 50) / max(rows.count(), 1)
+    return rows if share >= 1 else rows.filter(F.xxhash64(*columns) <= int((share - 0.5) * (1 << 64)))
+
+
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, label: str, learn: Column, limit: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -23,8 +33,9 @@ def labelled_texts(
     labelled twice, the larger label counts. The chosen ids are broadcast:
     ``limit`` bounds them.
     """
+    usable = labels.filter(learn & F.col(label).isNotNull() & F.col(key).isNotNull())
     chosen = staged(
-        labels.filter(learn & F.col(label).isNotNull() & F.col(key).isNotNull())
+        smallest_hashes_only(usable, limit, key)
         .groupBy(key)
         .agg(F.max(label).cast("double").alias("label"))
         .orderBy(F.xxhash64(key), key)

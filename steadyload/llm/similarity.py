@@ -9,11 +9,12 @@ shingles. Three steps use this bound, and none of them loses a link:
 2. The rest is partitioned into groups: a set joins the leader it shares a
    smallest hash with, if the two do link. The matrix lists, per shingle, the
    groups whose union holds it.
-3. A set asks the matrix how much of it other groups cover. Where that is
-   enough, the groups under its rarest shingles are opened and compared.
+3. A set asks the matrix how much of it the unions of other groups cover. Where
+   that is enough, the groups under its rarest shingles are bounded one by one,
+   and only those that can hold a link are opened and compared.
 
-Groups, not pairs of members, are what is joined, so a text with thousands of
-near copies costs one comparison for each.
+Sets are joined with groups and not with each other, so a text with thousands
+of near copies costs about one comparison for each.
 """
 
 from __future__ import annotations
@@ -39,12 +40,10 @@ SIMILARITY = 75
 PAGE_SHINGLES, BUCKET_SHINGLES = 750_000, 8_000_000
 #: Shingles sorted at a time when sets are spread over rows; a larger set goes alone.
 SPREAD_SHINGLES = 1 << 20
-#: Different smallest hashes by which a set looks for a leader.
-LEADER_HASHES = 4
-#: Before all sets under a shingle are compared, each compares with so many of them.
-PROBED_SETS = 8
-#: Rounds in which groups are joined while links are still being looked for.
-EARLY_ROUNDS = 1
+#: Different smallest hashes of a set. They say how many others are like it, and by them it looks for a leader.
+LEADER_HASHES = 24
+#: Shingles of the sets that a page of a group holds.
+GROUP_PAGE = 1 << 16
 #: Stands for a missing id, which counts as the largest.
 NO_ID = (1 << 63) - 1
 #: Marks a shingle that several sets of the page hold.
@@ -273,10 +272,20 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def leader_links(sets: DataFrame) -> DataFrame:
-    """Links from sets to leaders: of those with the same smallest hash under one order, the one with the least id."""
+    """Links from sets to leaders: of those with the same smallest hash under one order, the one that most others are like.
+
+    Near copies made from one original can be too far from each other to link,
+    but all of them share most hashes with the original. So it has the most
+    company, becomes the leader, and joins them all.
+    """
     keys = staged(sets.select("set_id", F.posexplode(smallest_hashes("tokens")).alias("order", "key")), "leader-keys")
-    leaders = keys.groupBy("order", "key").agg(F.min("set_id").alias("b"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    pairs = keys.withColumnRenamed("set_id", "a").join(leaders, ["order", "key"]).filter("a <> b").select("a", "b").distinct()
+    crowds = keys.groupBy("order", "key").agg(F.count(F.lit(1)).alias("company")).filter("company > 1")
+    met = keys.join(crowds, ["order", "key"])
+    rank = met.groupBy("set_id").agg(F.sum("company").alias("company"))
+    ranked = staged(met.drop("company").join(rank, "set_id"), "leader-ranks")
+    leaders = ranked.groupBy("order", "key").agg(F.max(F.struct("company", "set_id")).alias("leader"))
+    pairs = ranked.join(leaders.select("order", "key", F.col("leader.set_id").alias("b")), ["order", "key"])
+    pairs = pairs.select(F.col("set_id").alias("a"), "b").filter("a <> b").distinct()
     return staged(verified(staged(pairs, "leader-pairs"), sets), "leader-links")
 
 
@@ -309,30 +318,61 @@ def matrix_queries(sets: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def links_between_groups(queries: DataFrame, sets: DataFrame, groups: DataFrame, probe: bool) -> DataFrame:
-    """Links between sets of different groups that meet under a shingle of ``queries``.
+@F.arrow_udf(T.BinaryType())
+def linked_member(queries, pages):
+    """One set of a group's page that links to the query, or null."""
+    found, members = [], pages.flatten()
+    names, tokens, edges = members.field("set_id"), members.field("tokens"), np.cumsum([0, *pc.list_value_length(pages).to_pylist()])
+    for query, a, b in zip(queries, edges[:-1], edges[1:]):
+        query, opened = np.frombuffer(query.as_buffer(), np.uint64), tokens.slice(a, b - a).to_pylist()
+        sizes = np.array([len(part) // 8 for part in opened])
+        union = np.frombuffer(b"".join(opened), np.uint64)
+        held = query[np.minimum(np.searchsorted(query, union), len(query) - 1)] == union
+        common = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)
+        near = np.flatnonzero(100 * common >= SIMILARITY * (len(query) + sizes - common))
+        found.append(names[int(a + near[0])].as_py() if len(near) else None)
+    return pa.array(found, pa.binary())
+
 
-    With ``probe``, a set compares with a few others per shingle: cheap, and
-    enough to join most groups that belong together.
+def opened_groups(queries: DataFrame, parts: DataFrame) -> DataFrame:
+    """``set_id`` and ``opened``: the groups each set has to be compared with.
 
     Seen from the rarest shingle that two sets share, all they have in common
-    lies in what is left of both. Pairs with too little left are not compared.
+    lies in what is left of both. A group is opened if one of its members may
+    have enough left. Of two groups, the members of the smaller one open the
+    larger, so a large group is never compared with itself or set by set.
     """
-    placed = queries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", F.coalesce("root", "set_id")).drop("root")
-    opened = placed.select("token", F.struct(F.col("set_id").alias("b"), F.col("part").alias("opened"), F.col("size").alias("other_size"), F.col("place").alias("other_place")).alias("one"))
-    if probe:
-        few = F.array(*[F.min_by("one", F.xxhash64("one.b", "token", F.lit(seed))) for seed in range(PROBED_SETS)])
-        opened = opened.groupBy("token").agg(few.alias("few")).select("token", F.explode(F.array_distinct("few")).alias("one"))
-    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) + 1
-    pairs = (
-        placed.withColumnRenamed("set_id", "a")
-        .join(opened.select("token", "one.*"), "token")
-        .filter("part <> opened" if probe else "part <> opened and a < b")
+    placed = queries.join(parts, "set_id")
+    held = placed.groupBy("token", F.col("part").alias("opened"), F.col("members").alias("other_members")).agg(
+        F.max(F.col("size") - F.col("place")).alias("other_left"), F.min("size").alias("other_size")
+    )
+    left = F.least(F.col("size") - F.col("place"), "other_left") + 1
+    return (
+        placed.join(held, "token")
+        .filter(F.struct("members", "part") < F.struct("other_members", "opened"))
         .filter(left * (100 + SIMILARITY) >= (F.col("size") + F.col("other_size")) * SIMILARITY)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .select("set_id", "opened")
         .distinct()
     )
-    return verified(staged(pairs, "candidate-pairs"), sets)
+
+
+def links_between_groups(queries: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between sets of different groups, at least one for each set and page of a group that have any.
+
+    Groups are stored in pages of about :data:`GROUP_PAGE` shingles, so a
+    comparison reads a page's sets at once.
+    """
+    parts = sets.select("set_id", "size").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    parts = parts.withColumn("part", F.coalesce("root", "set_id")).drop("root")
+    totals = parts.groupBy("part").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("shingles"))
+    parts = staged(parts.drop("size").join(totals, "part"), "group-parts")
+    opened = staged(opened_groups(queries, parts.drop("shingles")), "opened-groups")
+    page = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("shingles") / GROUP_PAGE).cast("bigint"))
+    wanted = parts.join(opened.select(F.col("opened").alias("part")).distinct(), "part", "left_semi")
+    pages = wanted.select("set_id", "part", page.alias("page")).join(sets.select("set_id", "tokens"), "set_id")
+    pages = staged(pages.groupBy("part", "page").agg(F.collect_list(F.struct("set_id", "tokens")).alias("sets")), "group-pages")
+    compared = opened.join(sets.select("set_id", "tokens"), "set_id").join(pages.withColumnRenamed("part", "opened"), "opened")
+    return compared.select(F.col("set_id").alias("a"), linked_member("tokens", "sets").alias("b")).filter("b is not null")
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -348,11 +388,9 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     profile = document_sets(rows)
     sets = open_sets(rows, profile)
     links = leader_links(sets)
-    groups = components(links, EARLY_ROUNDS)
+    groups = components(links)
     queries = matrix_queries(sets, groups)
-    links = links.union(staged(links_between_groups(queries, sets, groups, probe=True), "probed-links"))
-    groups = components(links, EARLY_ROUNDS)
-    links = links.union(staged(links_between_groups(queries, sets, groups, probe=False), "links-between-groups"))
+    links = links.union(staged(links_between_groups(queries, sets, groups), "links-between-groups"))
     groups = components(links)
     least = profile.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     named = least.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
