@@ -25,19 +25,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other, keep the one with the smallest id."""
-    copies = similar_groups(docs).filter("component_id < doc_id or (component_id is not null and doc_id is null)")
-    return without(docs, copies)
+    """Of documents that are near copies of each other, keep the first one as stored.
+
+    Ids play no part, so they may be missing or repeated. Texts without words
+    are nobody's copies.
+    """
+    rows = numbered(docs)
+    groups = similar_groups(rows, key=ROW).filter(F.col("component_id") < F.col(ROW))
+    return without(rows, groups)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
-    return without(docs, find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    rows = numbered(docs)
+    return without(rows, find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key=ROW))
+
+
+#: Names a document's row, as ids can be missing or repeated.
+ROW = "__row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row, written down so that it stays the same."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = staged(dropped.select(F.col("doc_id").alias("dropped")).distinct(), "dropped")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(staged(dropped.select(ROW).distinct(), "dropped"), ROW, "left_anti").drop(ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
