@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from steadyload.llm.arrays import fold_case, mix, shingles, split_words, text_blocks
 from steadyload.llm.components import components
-from steadyload.llm.staging import staged
+from steadyload.llm.staging import compressed, restored, staged
 
 SHINGLE_WORDS = 5
 #: Sets link when 100 * intersection >= SIMILARITY * union.
@@ -194,13 +194,15 @@ def open_sets(documents: DataFrame, profile: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<name: binary, tokens: binary>")
     def tokens_of(texts):
-        found = list(shingle_sets(texts))
+        found = list(shingle_sets(pa.array(restored(texts), pa.binary()).cast(pa.large_binary()).cast(pa.large_string())))
         columns = [pa.array([set_id(tokens) for tokens in found], pa.binary()), pa.array([tokens.tobytes() for tokens in found], pa.binary())]
         return pa.StructArray.from_arrays(columns, ["name", "tokens"])
 
     return staged(
-        documents.join(chosen, "doc_id")
-        .select("set_id", tokens_of("text").alias("set"))
+        documents.select("doc_id", compressed("text").alias("text"))
+        .join(chosen, "doc_id")
+        # Called non-deterministic, or the optimizer would apply it to all texts before the join.
+        .select("set_id", tokens_of.asNondeterministic()("text").alias("set"))
         .filter("set.name = set_id")
         .groupBy("set_id")
         .agg(F.first("set.tokens").alias("tokens"))
