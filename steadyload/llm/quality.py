@@ -6,6 +6,9 @@ bad is known from the positives, and that of calling a bad text good is what
 the unlabelled text costs as bad, less ``p`` times what positives cost as bad.
 That difference can't be below zero; when a step takes it there, the step is
 turned around (the non-negative estimator of Kiryo et al., 2017).
+
+The weights are learned on a bounded sample. The intervals of the features, the
+share of good documents and the cut-off come from all documents.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from steadyload.llm.features import per_text_column, quality_features
-from steadyload.llm.samples import labelled_texts
+from steadyload.llm.features import QUALITY_FEATURES, per_text_column, quality_features
+from steadyload.llm.samples import labelled_texts, smallest_hashes_only
+from steadyload.llm.staging import staged
 
-#: Trusted and unlabelled documents used for training, at most this many of each.
+#: Trusted and unlabelled documents that the weights are learned on, at most this many of each.
 TRAINING_LIMIT = 15_000
 #: Intervals a feature's range is cut into, by its quantiles in the unlabelled text.
 INTERVALS = 12
@@ -74,41 +79,50 @@ def descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, s
     return weights
 
 
-def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled, from two one-hot matrices.
+def fit(positive: np.ndarray, unlabelled: np.ndarray, edges: np.ndarray, prior: float | None) -> QualityModel:
+    """A model from two feature matrices; ``positive`` holds trusted texts only."""
+    width = edges.shape[1] + 1
+    weights = descend(one_hot(intervals(positive, edges), width), one_hot(intervals(unlabelled, edges), width), prior)
+    return QualityModel(edges, weights[:-1].reshape(-1, width), float(weights[-1]))
+
+
+def logit(model: QualityModel) -> Column:
+    """The model's logit for a column of ``features``."""
+
+    @F.arrow_udf("double")
+    def apply(features):
+        matrix = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(QUALITY_FEATURES))
+        return pa.array(model.logits(matrix).astype(np.float64))
+
+    return apply("features")
+
+
+def feature_edges(corpus: DataFrame) -> np.ndarray:
+    """Where each feature's range is cut: its quantiles over all documents."""
+    shares = [0.02, *np.linspace(0, 1, INTERVALS + 1)[1:-1].tolist(), 0.98]
+    return np.array(corpus.agg(*(F.percentile_approx(F.col("features")[j], shares) for j in range(len(QUALITY_FEATURES)))).first())
+
+
+def class_prior(corpus: DataFrame, positive: list[np.ndarray], unlabelled: list[np.ndarray], edges: np.ndarray) -> float:
+    """Share of good texts among all documents.
 
     Among texts above any cut of a score, the unlabelled share is at least the
     prior times the positive share; the estimate is the smallest such ratio.
-    Each half of the rows is judged by a score learned on the other half.
+    Each ``half`` of the corpus is judged by a score learned on the other half.
     """
+    if not all(map(len, positive + unlabelled)):
+        return 0.5
     ratios = []
     for learned, judged in ((0, 1), (1, 0)):
-        good, web = positive[judged::2], unlabelled[judged::2]
-        if not len(good) or not len(web):
-            return 0.5
-        weights = descend(positive[learned::2], unlabelled[learned::2], None)
-        good, web = good @ weights, web @ weights
-        cuts = np.quantile(good, np.linspace(0, 0.6, 31))
-        ratios.append([(web >= cut).mean() / (good >= cut).mean() for cut in cuts])
+        model = fit(positive[learned], unlabelled[learned], edges, None)
+        good = model.logits(positive[judged]).astype(np.float64)
+        cuts = np.quantile(good, np.linspace(0, 0.6, 31)).tolist()
+        above = corpus.filter(F.col("half") == judged).select(logit(model).alias("logit"))
+        web = above.agg(*(F.avg((F.col("logit") >= cut).cast("double")) for cut in cuts)).first()
+        ratios.append([share / (good >= cut).mean() for share, cut in zip(web, cuts)])
     return float(np.clip(np.mean(ratios, axis=0).min(), 0.05, 0.98))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """A model from two feature matrices; ``positive`` holds trusted texts only.
-
-    The bias is set so that the share of unlabelled texts above a logit of 0
-    is the class prior.
-    """
-    cuts = np.linspace(0, 1, INTERVALS + 1)[1:-1]
-    edges = np.quantile(unlabelled, np.concatenate([[0.02], cuts, [0.98]]), axis=0).T
-    width = edges.shape[1] + 1
-    good, web = one_hot(intervals(positive, edges), width), one_hot(intervals(unlabelled, edges), width)
-    prior = class_prior(good, web)
-    weights = descend(good, web, prior)
-    cells = weights[:-1].reshape(-1, width)
-    return QualityModel(edges, cells, -float(np.quantile(web[:, :-1] @ weights[:-1], 1 - prior)))
-
-
 def quality_scores(
     documents: DataFrame,
     labels: DataFrame,
@@ -121,16 +135,27 @@ def quality_scores(
     """``documents`` plus ``score``, the probability that the text is of good quality.
 
     ``learn`` is a condition on ``key`` that says which labels may be used; of
-    those, only label 1 is. Null texts are scored as empty ones. Without any
-    trusted or unlabelled text, every score is 0.5.
+    those, only label 1 is. ``limit`` bounds the texts of either kind that the
+    weights are learned on. The bias is set so that the share of all documents
+    with a score of 0.5 or more is the estimated share of good ones. Null texts
+    are scored as empty ones. Without any trusted text or any document, every
+    score is 0.5.
     """
-    matrix = per_text_column("text", quality_features, "array<double>").alias("features")
-    collect = lambda texts: np.array([row["features"] for row in texts.select(matrix).collect()])
-    positive = collect(labelled_texts(documents, labels.filter(F.col(label) == 1), label, learn, limit, key, text))
-    ids = documents.select(key).withColumn("web", F.lit(1))
-    unlabelled = collect(labelled_texts(documents, ids, "web", F.lit(True), limit, key, text))
-    if not len(positive) or not len(unlabelled):
+    half = F.pmod(F.xxhash64(F.lit("half"), key), F.lit(2)).cast("int").alias("half")
+    matrix = per_text_column(text, quality_features, "array<double>").alias("features")
+    corpus = staged(documents.select(F.col(key).alias("key"), half, matrix), "quality-features")
+    trusted = labels.filter(learn & (F.col(label) == 1)).select(F.col(key).alias("key"), F.col(label).alias("label"))
+    trusted = labelled_texts(corpus, trusted, "label", F.lit(True), limit, "key", F.struct("half", "features")).select("text.*")
+    web = smallest_hashes_only(corpus, limit, "key").orderBy(F.xxhash64("key"), "key").limit(limit)
+    positive, unlabelled = (rows.select("half", "features").collect() for rows in (trusted, web))
+    if not positive or not unlabelled:
         return documents.withColumn("score", F.lit(0.5))
-    model = fit(positive, unlabelled)
+    halves = lambda rows: [np.array([row["features"] for row in rows if row["half"] == part]) for part in (0, 1)]
+    whole = lambda rows: np.array([row["features"] for row in rows])
+    edges = feature_edges(corpus)
+    prior = class_prior(corpus, halves(positive), halves(unlabelled), edges)
+    model = fit(whole(positive), whole(unlabelled), edges, prior)._replace(bias=0.0)
+    cut = corpus.select(logit(model).alias("logit")).agg(F.percentile_approx("logit", 1 - prior)).first()[0]
+    model = model._replace(bias=-cut)
     score = per_text_column(text, lambda block: sigmoid(model.logits(quality_features(block))), "double")
     return documents.withColumn("score", score)

@@ -24,7 +24,7 @@ def smallest_hashes_only(rows: DataFrame, count: int, *columns: str) -> DataFram
 
 
 def labelled_texts(
-    documents: DataFrame, labels: DataFrame, label: str, learn: Column, limit: int, key: str = "doc_id", text: str = "text"
+    documents: DataFrame, labels: DataFrame, label: str, learn: Column, limit: int, key: str = "doc_id", text: str | Column = "text"
 ) -> DataFrame:
     """``key``, ``text`` and ``label`` of at most ``limit`` labelled documents for which ``learn`` holds.
 
@@ -42,4 +42,4 @@ def labelled_texts(
         .limit(limit),
         "training-labels",
     )
-    return documents.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
+    return documents.select(key, (F.col(text) if isinstance(text, str) else text).alias("text")).join(F.broadcast(chosen), key)

@@ -211,3 +211,14 @@ def test_scores_without_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
     assert toxicity_scores(documents, none, F.lit(True)).filter("score = 0").count() == documents.count()
     assert quality_scores(documents, none, F.lit(True)).filter("score = 0.5").count() == documents.count()
+
+
+def test_quality_statistics_cover_documents_outside_the_training_sample(spark):
+    # Made-up texts: a third are sentences, the others shouted lists.
+    good = lambda n: ". ".join(words(9, 9000 + 3 * n + part).capitalize() for part in range(3)) + "."
+    rows = [(n, good(n) if n % 3 == 0 else " | ".join(words(12, n).upper().split())) for n in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("quality"))
+    scored = quality_scores(docs, labels, F.col("doc_id") % 2 == 0, limit=100).collect()
+    assert 400 < sum(row.score >= 0.5 for row in scored) < 600
+    assert sum((row.score >= 0.5) == (row.doc_id % 3 == 0) for row in scored) > 1400
