@@ -5,6 +5,8 @@ go on. :func:`run` writes every stage's output before the next one reads it,
 so a failure costs one stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from steadyload.llm.mixing import mixed_documents
 from steadyload.llm.samples import fold
 from steadyload.llm.sharding import with_shards
 from steadyload.llm.similarity import similar_groups
-from steadyload.llm.staging import staged
+from steadyload.llm.staging import settled, staged
 from steadyload.llm.toxicity import toxicity_scores
 
 
@@ -31,14 +33,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     are nobody's copies.
     """
     rows = numbered(docs)
-    groups = similar_groups(rows, key=ROW).filter(F.col("component_id") < F.col(ROW))
-    return without(rows, groups)
+    return without(rows, lambda: similar_groups(rows, key=ROW).filter(F.col("component_id") < F.col(ROW)))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
     rows = numbered(docs)
-    return without(rows, find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key=ROW))
+    return without(rows, lambda: find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key=ROW))
 
 
 #: Names a document's row, as ids can be missing or repeated.
@@ -50,8 +51,10 @@ def numbered(docs: DataFrame) -> DataFrame:
     return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    return rows.join(staged(dropped.select(ROW).distinct(), "dropped"), ROW, "left_anti").drop(ROW)
+def without(rows: DataFrame, search: Callable[[], DataFrame]) -> DataFrame:
+    """``rows`` but for those that ``search`` finds; its own tables are gone afterwards."""
+    dropped = settled(lambda: search().select(ROW).distinct(), "dropped")
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
