@@ -83,6 +83,24 @@ def test_streams_do_not_depend_on_the_number_of_files(spark, sf001, several_file
     assert rows(several_files) == rows(sf001)
 
 
+@pytest.mark.parametrize("job", [streaming.streaming_feed_upsert, streaming.streaming_version_dedupe, streaming.streaming_day_counts, streaming.streaming_failure_alerts])
+def test_streams_do_not_depend_on_the_batches(spark, sf001, job):
+    folder = new_folder(spark, "ordered-files")
+    for name in ("order_feed", "job_runs"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        order = ["load_date", "run_id"] if name == "order_feed" else ["started_at", "run_id"]
+        rows.repartitionByRange(3, *order).write.parquet(f"{folder}/{name}.parquet")
+    rows = lambda **batches: sorted(map(str, job(spark, folder, **batches).collect()))
+    assert rows(files_per_batch=1) == rows()
+
+
+def test_a_backlog_of_files_is_merged_once(spark, several_files, monkeypatch):
+    merge, merges = streaming.upsert, []
+    monkeypatch.setattr(streaming, "upsert", lambda *args, **named: merges.append(merge(*args, **named)))
+    streaming.streaming_feed_upsert(spark, several_files)
+    assert len(merges) == 1
+
+
 @pytest.mark.parametrize("parts", [[], ["day"], ["region", "day"]])
 def test_merge_of_new_keys_only(spark, parts):
     schema = T.StructType().add("id", "string").add("v", "integer").add("region", "string").add("day", "string")
