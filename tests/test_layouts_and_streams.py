@@ -14,6 +14,7 @@ from steadyload.operators.writes import append, replace_table
 from steadyload.plans import backfill, loads, runs
 from steadyload.streaming import jobs as streaming
 from steadyload.workspace import new_folder, new_table_name
+from tests.comparing import compare, duck
 
 
 @pytest.mark.parametrize("parts", [[], ["day"], ["region", "day"]])
@@ -101,6 +102,10 @@ def test_a_backlog_of_files_is_merged_once(spark, several_files, monkeypatch):
     assert len(merges) == 1
 
 
+def test_versions_show_their_first_arrival_in_any_order_of_files(spark, sf001, several_files):
+    assert compare(streaming.streaming_version_dedupe(spark, several_files), duck(sf001), streaming.STREAMING_VERSION_DEDUPE_SQL) == []
+
+
 @pytest.mark.parametrize("parts", [[], ["day"], ["region", "day"]])
 def test_merge_of_new_keys_only(spark, parts):
     schema = T.StructType().add("id", "string").add("v", "integer").add("region", "string").add("day", "string")
