@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from steadyload.operators.tables import ensure_table
+from steadyload.operators.writes import stage
 from steadyload.plans import changes, loads, rebuilds, upkeep
 from steadyload.plans.common import LEDGER_COLUMNS, new_order_target, order_target_rows
+from steadyload.plans.feed import current_versions
 from steadyload.sources.feed import FEED_SCHEMA
 from steadyload.streaming import restart
 from steadyload.workspace import new_folder, new_table_name
@@ -65,6 +67,14 @@ def test_only_real_changes_are_logged(spark):
     assert [(r.load_date, r.change, r.changed, r.qty) for r in found] == [("2024-01-01", "INSERT", [], 1), ("2024-01-04", "UPDATE", ["qty", "status"], None)]
 
 
+def test_newest_rows_are_found_within_one_exchange(spark):
+    rows = stage(feed_of(spark, [version("a", "PENDING", "2024-01-01")]), "newest-rows")
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (current_versions(rows),)]
+    for plan in plans:
+        steps = [line.split("- ")[-1].split("(")[0].split(" ")[0] for line in plan.splitlines()]
+        assert steps.count("Exchange") == 1 and "Sort" not in steps[steps.index("Exchange"):]
+
+
 def test_incomplete_runs_are_held_with_their_reasons(spark):
     rows = [version("a", "x", "d", run=1), version("b", "x", "d", run=2), version("c", "x", "d", run=3), version("d", None, "d", run=4), version("e", "x", "d", run=5)]
     log = spark.createDataFrame([(1, "SUCCESS", 1), (2, None, None), (3, "SUCCESS", 2), (4, "SUCCESS", None)], "run_id long, outcome string, rows_extracted long")
