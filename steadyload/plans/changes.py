@@ -23,11 +23,12 @@ STATE_COLUMNS = ["customer_id", "product", "qty", "unit_price", "status", "order
 def daily_states(feed_df: DataFrame) -> DataFrame:
     """``order_id``, ``load_date``, ``state`` after that day and ``earlier``, the state before it (null at first).
 
-    One row per order and extract day that delivered it. A day's deliveries
-    are reduced to their greatest row before anything is sorted.
+    One row per order and extract day that delivered it. Rows are dealt out by
+    order once; a day's deliveries are reduced to their greatest row there,
+    and the running state needs no further exchange.
     """
-    ranking = F.struct("updated_at", "load_date", "run_id", greatest_row(*FEED_COLUMNS).alias("row"))
-    per_day = feed_df.groupBy("order_id", "load_date").agg(F.max(ranking).alias("best"))
+    ranking = F.struct("updated_at", "load_date", "run_id", greatest_row(*STATE_COLUMNS).alias("row"))
+    per_day = feed_df.repartition("order_id").groupBy("order_id", "load_date").agg(F.max(ranking).alias("best"))
     days = Window.partitionBy("order_id").orderBy("load_date")
     running = per_day.withColumn("best", F.max("best").over(days.rowsBetween(Window.unboundedPreceding, 0)))
     state = F.struct(*[F.col(f"best.row.{c}").alias(c) for c in STATE_COLUMNS])

@@ -69,7 +69,7 @@ def test_only_real_changes_are_logged(spark):
 
 def test_newest_rows_are_found_within_one_exchange(spark):
     rows = stage(feed_of(spark, [version("a", "PENDING", "2024-01-01")]), "newest-rows")
-    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (current_versions(rows),)]
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (current_versions(rows), changes.daily_states(rows))]
     for plan in plans:
         steps = [line.split("- ")[-1].split("(")[0].split(" ")[0] for line in plan.splitlines()]
         assert steps.count("Exchange") == 1 and "Sort" not in steps[steps.index("Exchange"):]
