@@ -142,6 +142,15 @@ def test_multiset_diff_counts_copies(spark):
     assert (r["added"], r["removed"]) == (1, 0)
 
 
+def test_multiset_diff_by_day_compares_only_days_that_differ(spark):
+    rows = [("a", "d1", 1), ("a", "d1", 1), ("b", "d2", 1), ("c", None, 1), ("d", None, None)]
+    other = [("a", "d1", 1), ("b", "d2", 1), ("c", None, 2), ("d", None, None), ("e", "d3", 1)]
+    before, after = (spark.createDataFrame(r, "id string, day string, v int") for r in (rows, other))
+    assert multiset_diff(before, after, by=["day"]).first() == multiset_diff(before, after).first() == (2, 2)
+    assert multiset_diff(before, before, by=["day"]).first() == (0, 0)
+    assert multiset_diff(before, after, ignore=["v"], by=["day"]).first() == (1, 1)
+
+
 def test_failed_static_overwrite_keeps_the_old_rows(spark, monkeypatch):
     name = day_table(spark)
     broken = F.raise_error(F.lit("no space left")).cast("double")
