@@ -185,7 +185,7 @@ def interrupted_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
     business = [c for c in LEDGER_COLUMNS if c != "_loaded_at"]
     old = ledger(spark, data_dir)
     new = stage(current_versions(feed(spark, data_dir)).withColumn("_loaded_at", load_time()).select(*LEDGER_COLUMNS), "rebuilt-orders")
-    same = lambda a, b: sum(multiset_diff(a.select(*business), b.select(*business)).first()) == 0
+    same = lambda a, b: sum(multiset_diff(a.select(*business), b.select(*business), by=["order_date"]).first()) == 0
     results = []
     for stop in ("while_writing", "before_switch", "after_switch"):
         table = new_table_name(f"rebuild_{stop}")
