@@ -110,7 +110,7 @@ def runs_until_stable(spark: SparkSession, data_dir: str, load: Load, limit: int
     for run in range(2, limit + 1):
         load.run(spark, data_dir, table)
         current = stage(_compared(load.read(spark, table)), f"stable-{load.name}")
-        diff = multiset_diff(previous, current).first()
+        diff = multiset_diff(previous, current, by=["order_date"]).first()
         if diff["added"] == 0 and diff["removed"] == 0:
             return run
         previous = current
