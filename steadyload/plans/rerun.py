@@ -90,7 +90,7 @@ def rerun_rows(spark: SparkSession, data_dir: str, load: Load, runs: int) -> lis
     rows = []
     for run in range(2, runs + 1):
         load.run(spark, data_dir, table)
-        diff = multiset_diff(first, _compared(load.read(spark, table))).first()
+        diff = multiset_diff(first, _compared(load.read(spark, table)), by=["order_date"]).first()
         rows.append((load.name, run, diff["added"], diff["removed"], diff["added"] == 0 and diff["removed"] == 0))
     return rows
 
