@@ -128,6 +128,15 @@ def read_index(spark: SparkSession, index: str) -> DataFrame:
     return spark.table(index).groupBy(*INDEX_KEY).agg(F.sum("rows").alias("rows")).filter("rows > 0")
 
 
+def days_ever_held(spark: SparkSession, index: str) -> DataFrame:
+    """``order_id`` and ``order_day`` of every entry that was ever added.
+
+    Enough to find the days a load must look at: a day that an order has left
+    is searched in vain, but the index need not be summed for every load.
+    """
+    return spark.table(index).filter("rows > 0").select("order_id", "order_day")
+
+
 def order_day_index(spark: SparkSession, data_dir: str, since: str = "2024-04-06") -> DataFrame:
     """Load every extract day from ``since`` on, finding the days to rewrite through the index."""
     table = new_order_target(spark, ledger(spark, data_dir), "indexed_target")
@@ -135,7 +144,7 @@ def order_day_index(spark: SparkSession, data_dir: str, since: str = "2024-04-06
     add_to_index(spark.table(table).withColumn("rows", F.lit(1)), index, "start")
     feed_df = feed(spark, data_dir)
     for day in extract_days(feed_df, since):
-        report = merge_day(spark, feed_df, table, day, keep_changes=True, key_partitions=read_index(spark, index))
+        report = merge_day(spark, feed_df, table, day, keep_changes=True, key_partitions=days_ever_held(spark, index))
         add_to_index(entries(report.changes, *INDEX_KEY), index, day)
     return read_index(spark, index).select("order_id", "order_date", "rows")
 
