@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from steadyload.functions.columns import blank, greatest_row
 from steadyload.operators.writes import stage
-from steadyload.plans.common import FEED_COLUMNS, feed
+from steadyload.plans.common import FEED_COLUMNS, dealt_by_key, feed
 from steadyload.plans.sql import FEED_COLS, desc_all
 
 STATE_COLUMNS = ["customer_id", "product", "qty", "unit_price", "status", "order_date"]
@@ -28,7 +28,7 @@ def daily_states(feed_df: DataFrame) -> DataFrame:
     and the running state needs no further exchange.
     """
     ranking = F.struct("updated_at", "load_date", "run_id", greatest_row(*STATE_COLUMNS).alias("row"))
-    per_day = feed_df.repartition("order_id").groupBy("order_id", "load_date").agg(F.max(ranking).alias("best"))
+    per_day = dealt_by_key(feed_df, "order_id").groupBy("order_id", "load_date").agg(F.max(ranking).alias("best"))
     days = Window.partitionBy("order_id").orderBy("load_date")
     running = per_day.withColumn("best", F.max("best").over(days.rowsBetween(Window.unboundedPreceding, 0)))
     state = F.struct(*[F.col(f"best.row.{c}").alias(c) for c in STATE_COLUMNS])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from steadyload.functions.columns import greatest_row, normalized_upper
 from steadyload.operators.writes import stage
-from steadyload.plans.common import FEED_COLUMNS, feed, latest_per_key
+from steadyload.plans.common import FEED_COLUMNS, dealt_by_key, feed, latest_per_key
 from steadyload.plans.sql import CURRENT_VERSIONS, FEED_COLS, desc_all
 
 
@@ -36,7 +36,7 @@ def current_versions(feed_df: DataFrame, counts: bool = False) -> DataFrame:
         F.col("run_id").alias("k2"),
         greatest_row(*FEED_COLUMNS).alias("row"),
     )
-    per_version = keyed.repartition("order_id").groupBy("order_id", "updated_at").agg(
+    per_version = dealt_by_key(keyed, "order_id").groupBy("order_id", "updated_at").agg(
         F.max(ranking).alias("best"), F.count(F.lit(1)).alias("n")
     )
     per_order = per_version.groupBy("order_id").agg(
