@@ -1,8 +1,12 @@
 """Steps whose share of work per task must not grow with the tables."""
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from steadyload.operators import ensure_table, replace_table, writes
 from steadyload.plans import common
+from steadyload.workspace import new_folder, new_table_name
 
 
 def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
@@ -13,3 +17,13 @@ def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     found = latest.collect()
     assert sorted(r["version"] for r in found) == list(range(500, 1000))
     assert len({r["task"] for r in found}) == 20
+
+
+def test_replacing_a_partitioned_table_writes_the_new_rows_once(spark, monkeypatch):
+    table = new_table_name("replaced")
+    ensure_table(spark, table, T.StructType().add("id", "long").add("day", "string"), ["day"], new_folder(spark, "replaced"))
+    replace_table(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id bigint, day string"), table)
+    # A copy beside the table would need a folder of its own.
+    monkeypatch.setattr(writes, "new_folder", lambda *_: pytest.fail("the rows were written to another folder"))
+    replace_table(spark.table(table).filter("day = 'b'").withColumn("id", F.col("id") + 10), table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [(12, "b")]
