@@ -36,6 +36,8 @@ from steadyload.llm.staging import compressed, restored, staged
 SHINGLE_WORDS = 5
 #: Sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
+#: Bytes of text that are split into shingles at a time; working memory is about 40 times as much.
+TEXT_BLOCK = 1 << 18
 #: Shingles gathered before they are sent out by bucket, and those of a bucket.
 PAGE_SHINGLES, BUCKET_SHINGLES = 750_000, 8_000_000
 #: Shingles sorted at a time when sets are spread over rows; a larger set goes alone.
@@ -52,7 +54,7 @@ SEVERAL = 0xFFFF
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text."""
-    for block in text_blocks(column):
+    for block in text_blocks(column, TEXT_BLOCK):
         hashes, first = shingles(split_words(block, fold_case()), SHINGLE_WORDS)
         for a, b in zip(first[:-1], first[1:]):
             yield np.unique(hashes[a:b])

@@ -1,9 +1,13 @@
 """Steps whose share of work per task must not grow with the tables."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from steadyload.llm.similarity import shingle_sets
 from steadyload.operators import ensure_table, replace_table, writes
 from steadyload.plans import common
 from steadyload.workspace import new_folder, new_table_name
@@ -27,3 +31,14 @@ def test_replacing_a_partitioned_table_writes_the_new_rows_once(spark, monkeypat
     monkeypatch.setattr(writes, "new_folder", lambda *_: pytest.fail("the rows were written to another folder"))
     replace_table(spark.table(table).filter("day = 'b'").withColumn("id", F.col("id") + 10), table)
     assert [tuple(r) for r in spark.table(table).collect()] == [(12, "b")]
+
+
+def test_splitting_texts_into_shingles_needs_little_memory():
+    # Made-up words.
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(1000)])
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in shingle_sets(texts)) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
