@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from steadyload.functions.columns import amount, folder_value
 from steadyload.operators import checks
+from steadyload.operators.keysets import key_set
 from steadyload.operators.merge import MergeReport, replace_keys
 from steadyload.operators.tables import ensure_table
 from steadyload.operators.writes import empty_partition, replace_partitions, stage
@@ -180,11 +181,12 @@ def undo_load(spark: SparkSession, table: str, history: str, load: str) -> None:
     later = past.filter(F.col("load") > load)
     heirs = later.groupBy("order_id").agg(F.min("load").alias("load")).join(mine, "order_id", "left_semi")
     restored = stage(mine.join(heirs, "order_id", "left_anti"), "undo-rows")
-    keys = restored.select("order_id").distinct()
+    keys = stage(restored.select("order_id").distinct(), "undo-keys")
+    count = keys.count()
     rows = restored.filter("before is not null").select("before.*")
     days = lambda column: {(r[0],) for r in restored.select(column).distinct().collect()}
-    if not keys.isEmpty():
-        replace_keys(table, keys, rows, days("after_day"), {(r[0],) for r in rows.select("order_day").distinct().collect()})
+    if count:
+        replace_keys(table, key_set(keys, count, spark.table(table), stage), rows, days("after_day"), {(r[0],) for r in rows.select("order_day").distinct().collect()})
     own_days = later.select("order_id", "load", "after_day").distinct()
     inherited = mine.drop("after_day").join(heirs, "order_id").join(own_days, ["order_id", "load"])
     replace_partitions(later.join(heirs, ["order_id", "load"], "left_anti").unionByName(inherited), history)

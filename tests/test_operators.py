@@ -14,7 +14,7 @@ from steadyload.operators import (
     replace_table,
     upsert,
 )
-from steadyload.operators import writes
+from steadyload.operators import keysets, writes
 from steadyload.operators.merge import source
 from steadyload.operators.writes import BatchShapeError
 from steadyload.workspace import new_folder, new_table_name
@@ -172,3 +172,13 @@ def test_merge_inserts_only_new_keys_when_the_update_changes_the_key(spark):
     report = upsert(batch, name, ["order_id"], {"order_id": F.concat(source("order_id"), F.lit("-new"))})
     assert (report.updated, report.inserted) == (1, 1)
     assert {r.order_id for r in spark.table(name).collect()} == {"O001-new", "O010"} | {r[0] for r in ROWS[1:]}
+
+
+def test_a_key_pattern_takes_about_a_byte_per_key_and_loses_no_row(spark):
+    table = spark.range(120_000).selectExpr("if(id % 1000 = 0, null, concat('order-', id)) AS order_id", "id")
+    keys = table.filter("id % 4 = 1").select("order_id")
+    found = keysets.key_set(keys, 30_000, table, writes.stage)
+    assert found.pattern.agg(F.sum(8 * F.size("__pattern"))).first()[0] < 2 * 30_000
+    assert found.maybe(table).filter("id % 4 = 1").count() == 30_000
+    assert found.maybe(table).count() < 40_000
+    assert found.without(table).agg(F.count("*"), F.count_if(F.col("id") % 4 == 1)).first()[:] == (90_000, 0)
