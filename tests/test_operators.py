@@ -182,3 +182,15 @@ def test_a_key_pattern_takes_about_a_byte_per_key_and_loses_no_row(spark):
     assert found.maybe(table).filter("id % 4 = 1").count() == 30_000
     assert found.maybe(table).count() < 40_000
     assert found.without(table).agg(F.count("*"), F.count_if(F.col("id") % 4 == 1)).first()[:] == (90_000, 0)
+
+
+def test_a_batch_of_many_keys_is_found_by_pattern(spark, monkeypatch):
+    monkeypatch.setattr(keysets, "FEW_KEYS", 0)
+    rows = [*ROWS, ROWS[1], (None, "C7", 1.0, "2024-01-14")]
+    name = day_table(spark, rows)
+    batch = spark.createDataFrame([("O002", "C2", 5.0, "2024-01-16"), ("O009", "C9", 7.0, "2024-01-15")], SCHEMA)
+    for inserted in (1, 0):
+        report = upsert(batch, name, ["order_id"], {c: source(c) for c in ("amount", "order_date")})
+        assert (report.updated, report.inserted) == (3 - inserted, inserted)
+    expected = [r for r in rows if r[0] != "O002"] + [("O002", "C2", 5.0, "2024-01-16")] * 2 + [("O009", "C9", 7.0, "2024-01-15")]
+    assert sorted(map(repr, map(tuple, spark.table(name).collect()))) == sorted(map(repr, expected))
