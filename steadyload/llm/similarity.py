@@ -107,11 +107,32 @@ class Page:
         tokens, owner = tokens[starts], np.where(times > 1, SEVERAL, owner[starts]).astype(np.uint16)
         bucket = (tokens % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        rest = (tokens // np.uint64(buckets)).astype(np.uint32)[order]
+        # The upper bits, so that a bucket's numbers ascend like its shingles.
+        spare = max((((1 << 64) - 1) // buckets).bit_length() - 32, 0)
+        rest = (tokens // np.uint64(buckets) >> np.uint64(spare)).astype(np.uint32)[order]
         owner, edges = owner[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
         for number in np.flatnonzero(np.diff(edges)).tolist():
             a, b = edges[number], edges[number + 1]
-            yield page, number, rest[a:b].tobytes() + owner[a:b].tobytes()
+            yield page, number, packed_shingles(rest[a:b], owner[a:b])
+
+
+def packed_shingles(rest: np.ndarray, owner: np.ndarray) -> bytes:
+    """Ascending numbers and their owners in four to five bytes each.
+
+    Steps between neighbours are small. With bytes of equal weight side by
+    side, the upper ones compress to little.
+    """
+    steps = np.diff(rest, prepend=np.uint32(0))
+    planes = [column.view(np.uint8).reshape(len(column), -1).T.tobytes() for column in (steps, owner)]
+    return len(rest).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(b"".join(planes), asbytes=True)
+
+
+def unpacked_shingles(body: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and owners of :func:`packed_shingles`."""
+    count = int.from_bytes(body[:8], "little")
+    planes = np.frombuffer(pa.Codec("zstd").decompress(body[8:], 6 * count, asbytes=True), np.uint8).reshape(6, count)
+    steps, owner = (np.ascontiguousarray(part.T).view(kind).ravel() for part, kind in ((planes[:4], np.uint32), (planes[4:], np.uint16)))
+    return np.cumsum(steps, dtype=np.uint32), owner
 
 
 def batch_of(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
@@ -121,10 +142,9 @@ def batch_of(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> p
 
 def seen_elsewhere(pages: list[int], bodies: list[bytes]) -> Iterator[tuple[int, bytes]]:
     """For the shingles of one bucket: per page, how many of each set's are on other pages too."""
-    counts = [len(body) // 6 for body in bodies]
-    rest = np.concatenate([np.frombuffer(body, np.uint32, n) for body, n in zip(bodies, counts)])
-    owner = np.concatenate([np.frombuffer(body, np.uint16, n, 4 * n) for body, n in zip(bodies, counts)])
-    page = np.repeat(np.arange(len(pages)), counts)
+    found = [unpacked_shingles(body) for body in bodies]
+    rest, owner = (np.concatenate(parts) for parts in zip(*found))
+    page = np.repeat(np.arange(len(pages)), [len(part) for part, _ in found])
     order = np.argsort(rest, kind="stable")
     same = rest[order][1:] == rest[order][:-1]
     repeated = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]

@@ -2,12 +2,13 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from steadyload.llm.similarity import shingle_sets
+from steadyload.llm.similarity import Page, shingle_sets
 from steadyload.operators import ensure_table, replace_table, writes
 from steadyload.plans import common
 from steadyload.workspace import new_folder, new_table_name
@@ -42,3 +43,11 @@ def test_splitting_texts_into_shingles_needs_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 20 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_shingles_are_exchanged_in_few_bytes():
+    page, numbers = Page(), np.random.default_rng(1)
+    for key in range(200):
+        # Made-up shingle hashes.
+        page.add(key, np.unique(numbers.integers(0, 1 << 63, 500, dtype=np.uint64)))
+    assert sum(len(body) for _, bucket, body in page.rows(0, 0, 16) if bucket < 16) < 5 * page.count
